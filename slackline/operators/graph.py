@@ -102,7 +102,7 @@ def peel(nodes: DataFrame, edges: DataFrame, max_steps: int = 100_000) -> tuple[
     nodes on or downstream of a cycle, ``cyclic_edges`` the edges among them.
     """
     e = cut_lineage(edges.select("project_id", "pred_task_id", "succ_task_id"))
-    blocked = cut_lineage(_successors(e))
+    blocked = _successors(e)
     per_level = [nodes.join(blocked, NODE_KEY, "left_anti").withColumn("level", F.lit(0).cast("long"))]
     size = e.count()
     step = 0
@@ -122,7 +122,8 @@ def peel(nodes: DataFrame, edges: DataFrame, max_steps: int = 100_000) -> tuple[
         if next_size == size:
             # Nothing was peeled: every surviving task is on or below a cycle.
             return _union(per_level), blocked, e_next
-        blocked_next = cut_lineage(_successors(e_next))
+        # Derived from the checkpointed edges, so its plan stays short.
+        blocked_next = _successors(e_next)
         per_level.append(
             blocked.join(blocked_next, NODE_KEY, "left_anti").withColumn("level", F.lit(step).cast("long"))
         )

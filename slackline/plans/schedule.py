@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from slackline.functions.columns import floor_one
 from slackline.operators import graph, schedule
 from slackline.plans import inputs
+from slackline.session import cut_lineage
 from slackline.sources.tables import write_table
 
 
@@ -38,18 +39,40 @@ class SideGraph:
 
 
 def side_graph(tasks: DataFrame, edges: DataFrame) -> SideGraph:
+    """Nodes, edges and peeled levels of one side's task graph."""
     nodes = graph.graph_nodes(tasks)
     e = graph.graph_edges(edges, nodes)
     levels, cyclic, cyclic_edges = graph.peel(nodes, e)
-    return SideGraph(nodes, e, levels, cyclic, cyclic_edges)
+    return SideGraph(nodes, e, cut_lineage(levels), cut_lineage(cyclic), cyclic_edges)
+
+
+# Levels of a side are computed once per session and input state: every
+# finish-time query of the session reuses the checkpointed result.
+_GRAPHS: dict[tuple[str, str, str], SideGraph] = {}
+
+
+def _cached_graph(spark: SparkSession, data_dir: str, side: str) -> SideGraph:
+    names = ["task_inputs", "dependency_inputs"] if side == "scoring" else ["tasks", "dependencies"]
+    key = (spark.sparkContext.applicationId, side, f"{data_dir}:{inputs.fingerprint(data_dir, names)}")
+    if key not in _GRAPHS:
+        if side == "scoring":
+            tasks, edges = inputs.scoring_tasks(spark, data_dir), inputs.scoring_edges(spark, data_dir)
+        else:
+            tasks, edges = inputs.history_tasks(spark, data_dir), inputs.history_edges(spark, data_dir)
+        _GRAPHS[key] = side_graph(tasks, edges)
+    return _GRAPHS[key]
+
+
+def clear_cached_graphs() -> None:
+    _GRAPHS.clear()
 
 
 def scoring_graph(spark: SparkSession, data_dir: str) -> SideGraph:
-    return side_graph(inputs.scoring_tasks(spark, data_dir), inputs.scoring_edges(spark, data_dir))
+    return _cached_graph(spark, data_dir, "scoring")
 
 
 def history_graph(spark: SparkSession, data_dir: str) -> SideGraph:
-    return side_graph(inputs.history_tasks(spark, data_dir), inputs.history_edges(spark, data_dir))
+    return _cached_graph(spark, data_dir, "history")
 
 
 # ---------------------------------------------------------------- structure
