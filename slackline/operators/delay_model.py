@@ -196,7 +196,7 @@ def fit_with_early_stopping(
     rounds 1..min(max_rounds, best + patience), the rounds a patience rule
     would have fitted.
     """
-    budget = min(settings.max_rounds, first_budget or 2 * settings.patience)
+    budget = min(settings.max_rounds, first_budget or 4 * settings.patience)
     while True:
         model = _regressor(settings, budget, seed).fit(train)
         curve = [float(x) for x in model.evaluateEachIteration(val, "absolute")]

@@ -15,7 +15,7 @@ does not depend on K.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,6 +173,19 @@ def scoring_rows(dependencies: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
+def rank_predecessors(edges: DataFrame) -> DataFrame:
+    """Long-form edges with ``pred_rank``: 1-based position of the predecessor
+    among its successor's edges by ascending id (ties get distinct numbers,
+    null ids last).  The window is one successor's edges, bounded by fan-in.
+    """
+    w = Window.partitionBy(*KEY).orderBy(F.asc_nulls_last("pred_task_id"))
+    return (
+        edges.where(F.col("project_id").isNotNull() & F.col("succ_task_id").isNotNull())
+        .select("project_id", "pred_task_id", "succ_task_id")
+        .withColumn("pred_rank", F.row_number().over(w).cast("long"))
+    )
+
+
 def max_slots(wide: DataFrame) -> int:
     """K: the longest predecessor list (one scalar aggregate)."""
     k = wide.agg(F.max(F.size("predecessors"))).first()[0]

@@ -31,6 +31,19 @@ def scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.scoring_rows(inputs.scoring_edges(spark, data_dir), inputs.scoring_tasks(spark, data_dir))
 
 
+def training_table_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat wide training table as stored: base columns, then K slots.
+
+    K is the longest predecessor list; shorter lists are null-padded.
+    """
+    return wide.flatten_slots(training_table(spark, data_dir))
+
+
+def predecessor_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History edges in long form with each predecessor's 1-based slot number."""
+    return wide.rank_predecessors(inputs.history_edges(spark, data_dir))
+
+
 @dataclass
 class WideTableReport:
     path: str
@@ -133,7 +146,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- delay model
-_FITTED: dict[str, dm.TrainResult] = {}
+_FITTED: dict[tuple[str, str], dm.TrainResult] = {}
 
 
 def model_path(spark: SparkSession, data_dir: str, model_type: str = "gbt") -> str:
@@ -160,15 +173,16 @@ def train_job(
 def fitted_delay_model(spark: SparkSession, data_dir: str, model_type: str = "gbt") -> dm.TrainResult:
     """The delay model for a data folder: from memory, from disk, or freshly fitted."""
     path = model_path(spark, data_dir, model_type)
-    if path in _FITTED:
-        return _FITTED[path]
+    key = (spark.sparkContext.applicationId, path)
+    if key in _FITTED:
+        return _FITTED[key]
     if inputs.exists(spark, f"{path}/metadata"):
         model = dm.DelayModel.load(path)
         metrics = spark.read.parquet(f"{path}/metrics")
         result = dm.TrainResult(model, metrics, model.curve)
     else:
         result = train_job(spark, training_table(spark, data_dir), path, model_type)
-    _FITTED[path] = result
+    _FITTED[key] = result
     return result
 
 

@@ -312,6 +312,11 @@ ORPHAN_ROWS = "\nUNION ALL".join(
     )
 )
 
+PREDECESSOR_RANK = """
+SELECT project_id, pred_task_id, succ_task_id,
+       CAST(row_number() OVER (PARTITION BY project_id, succ_task_id ORDER BY pred_task_id NULLS LAST) AS BIGINT) AS pred_rank
+FROM dependencies WHERE project_id IS NOT NULL AND succ_task_id IS NOT NULL"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "training_table": TRAINING_TABLE,
@@ -338,4 +343,5 @@ REFERENCE_SQL: dict[str, str] = {
     "merge_reported_actuals": MERGE_REPORTED_ACTUALS,
     "duplicate_task_keys": DUPLICATE_TASK_KEYS,
     "orphan_rows": ORPHAN_ROWS,
+    "predecessor_rank": PREDECESSOR_RANK,
 }

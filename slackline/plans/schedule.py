@@ -125,11 +125,12 @@ def project_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ finish times
-def duration_estimates_frame(task_inputs: DataFrame) -> DataFrame:
+def duration_estimates_frame(task_inputs: DataFrame, spread: float | None = None) -> DataFrame:
     """Duration max(1, planned + delay) and spread max(1, 0.2|delay| + 0.1 planned).
 
     The delay is actual - planned, 0 when either is unknown; both results
-    are null when planned days are unknown.
+    are null when planned days are unknown.  A fixed ``spread`` (such as a
+    delay model's RMSE) replaces the rule-of-thumb spread.
     """
     planned = F.col("planned_duration_days")
     actual = F.col("actual_duration_days")
@@ -141,7 +142,11 @@ def duration_estimates_frame(task_inputs: DataFrame) -> DataFrame:
         "planned_duration_days",
         "actual_duration_days",
         floor_one(planned + delay).alias("duration"),
-        floor_one(F.lit(0.2) * F.abs(delay) + F.lit(0.1) * planned).alias("spread"),
+        (
+            floor_one(F.lit(0.2) * F.abs(delay) + F.lit(0.1) * planned)
+            if spread is None
+            else floor_one(F.when(planned.isNotNull(), F.lit(float(spread))))
+        ).alias("spread"),
     )
 
 

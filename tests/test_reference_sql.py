@@ -34,6 +34,7 @@ QUERIES = {
     "merge_reported_actuals": quality.merge_reported_actuals,
     "duplicate_task_keys": quality.duplicate_task_keys,
     "orphan_rows": quality.orphan_rows,
+    "predecessor_rank": delay.predecessor_rank,
 }
 
 
