@@ -16,14 +16,14 @@ surviving successors are the tasks on or downstream of a cycle.
 
 Tasks *on* a cycle are told apart from tasks only downstream of one by
 trimming the cyclic part from the other side (tasks that reach no cycle) and
-then colouring: every task takes the smallest id among its ancestors, each
+then colouring: every task takes its highest-priority ancestor (a hash order), each
 colour's root collects the tasks of its colour that reach it back, and those
 form its strongly connected component.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slackline.session import cut_lineage
@@ -166,9 +166,19 @@ def _trim_to_cycle_reachers(edges: DataFrame, max_steps: int) -> DataFrame:
     raise DepthLimitError(f"cycle trimming exceeded {max_steps} steps")
 
 
+def _priority() -> Column:
+    """A pseudo-random but fixed order of tasks: hash first, id to break ties.
+
+    Colouring by the smallest ancestor *id* finds one component per chain of
+    cycles and round when ids grow along the schedule; a hashed priority
+    makes the rounds needed independent of how ids were assigned.
+    """
+    return F.struct(F.xxhash64("project_id", "task_id").alias("h"), F.col("task_id").alias("id"))
+
+
 def _min_ancestor_labels(nodes: DataFrame, edges: DataFrame, max_steps: int) -> DataFrame:
-    """Each node's smallest ancestor id (itself included), by propagation."""
-    lab = cut_lineage(nodes.select(*NODE_KEY, F.col("task_id").alias("label")))
+    """Each node's highest-priority ancestor (itself included), by propagation."""
+    lab = cut_lineage(nodes.select(*NODE_KEY, _priority().alias("label")))
     for _ in range(max_steps):
         sent = (
             edges.join(
@@ -182,7 +192,7 @@ def _min_ancestor_labels(nodes: DataFrame, edges: DataFrame, max_steps: int) ->
             lab.join(sent, NODE_KEY, "left").select(
                 *NODE_KEY,
                 F.least(F.col("label"), F.coalesce(F.col("sent"), F.col("label"))).alias("label"),
-                (F.col("sent") < F.col("label")).alias("_changed"),
+                F.coalesce(F.col("sent") < F.col("label"), F.lit(False)).alias("_changed"),
             )
         )
         changed = new.where(F.col("_changed")).limit(1).count()
@@ -207,7 +217,7 @@ def _reach_root_within_colour(lab: DataFrame, edges: DataFrame, max_steps: int)
         .select("project_id", "pred_task_id", "succ_task_id")
     )
     coloured = cut_lineage(coloured)
-    member = cut_lineage(lab.where(F.col("task_id") == F.col("label")).select(*NODE_KEY))
+    member = cut_lineage(lab.where(F.col("task_id") == F.col("label.id")).select(*NODE_KEY))
     size = member.count()
     for _ in range(max_steps):
         back = coloured.join(
