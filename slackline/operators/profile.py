@@ -244,3 +244,19 @@ def preview_rows(wide: DataFrame, n: int = 5, slots: int = 2) -> DataFrame:
     top = wide.orderBy(*KEY).limit(n).select(*KEY, *cols)
     rank = F.row_number().over(Window.orderBy(*KEY)).cast("long")
     return top.select(rank.alias("rank"), *KEY, *[c for c in top.columns if c not in KEY])
+
+
+def project_delay_rollup(forecast: DataFrame) -> DataFrame:
+    """Per project: forecast tasks, mean and worst forecast delay, and the tasks forecast late.
+
+    ``forecast`` has ``project_id, task_id, pred_task_delay_days``; one
+    aggregate, combined map-side, so the largest programme is no hot spot.
+    """
+    d = F.col("pred_task_delay_days")
+    return forecast.groupBy("project_id").agg(
+        F.count(F.lit(1)).cast("long").alias("tasks"),
+        F.avg(d).alias("mean_pred_delay"),
+        F.max(d).alias("worst_pred_delay"),
+        F.count_if(d > 0).cast("long").alias("late_tasks"),
+        F.avg((d > 0).cast("double")).alias("late_share"),
+    )

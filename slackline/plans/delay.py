@@ -286,3 +286,8 @@ def task_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "task_id",
         F.coalesce(F.col("_p"), F.lit(mean)).cast("double").alias("pred_task_delay_days"),
     )
+
+
+def project_delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scoring project: mean and worst forecast task delay and the share forecast late."""
+    return profile.project_delay_rollup(task_delay_forecast(spark, data_dir))

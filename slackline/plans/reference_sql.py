@@ -317,6 +317,26 @@ SELECT project_id, pred_task_id, succ_task_id,
        CAST(row_number() OVER (PARTITION BY project_id, succ_task_id ORDER BY pred_task_id NULLS LAST) AS BIGINT) AS pred_rank
 FROM dependencies WHERE project_id IS NOT NULL AND succ_task_id IS NOT NULL"""
 
+REPORT_LATENCY_PROFILE = """
+WITH r AS (SELECT report_id, min(project_id) AS project_id, min(task_id) AS task_id,
+                  min(reported_at) AS reported_at, min(received_at) AS received_at, count(*) AS copies
+           FROM task_reports WHERE report_id IS NOT NULL GROUP BY report_id),
+k AS (SELECT project_id, task_id, lower(trim(crew_name)) AS crew FROM tasks
+      WHERE project_id IS NOT NULL AND task_id IS NOT NULL
+      UNION ALL
+      SELECT project_id, task_id, lower(trim(crew_name)) AS crew FROM task_inputs
+      WHERE project_id IS NOT NULL AND task_id IS NOT NULL),
+c AS (SELECT project_id, task_id, min(crew) AS crew FROM k GROUP BY project_id, task_id),
+l AS (SELECT c.crew, CAST(date_trunc('month', r.reported_at) AS DATE) AS month, r.copies,
+             epoch_us(r.received_at) - epoch_us(r.reported_at) AS us
+      FROM r LEFT JOIN c ON c.project_id = r.project_id AND c.task_id = r.task_id)
+SELECT crew, month, CAST(count(*) AS BIGINT) AS reports, CAST(sum(copies - 1) AS BIGINT) AS resent_copies,
+       CAST(sum(us) AS DOUBLE) / count(*) / 3600000000.0 AS mean_latency_hours,
+       max(us) / 3600000000.0 AS max_latency_hours,
+       CAST(count(*) FILTER (WHERE us > 86400000000) AS BIGINT) AS late_reports,
+       avg(CASE WHEN us > 86400000000 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM l GROUP BY crew, month"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "training_table": TRAINING_TABLE,
@@ -344,4 +364,5 @@ REFERENCE_SQL: dict[str, str] = {
     "duplicate_task_keys": DUPLICATE_TASK_KEYS,
     "orphan_rows": ORPHAN_ROWS,
     "predecessor_rank": PREDECESSOR_RANK,
+    "report_latency_profile": REPORT_LATENCY_PROFILE,
 }

@@ -183,6 +183,11 @@ def critical_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.critical_tasks(finishes, g.levels, g.kept_edges)
 
 
+def critical_path_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each scoring task is critical across its project's scenarios."""
+    return schedule.critical_frequency(critical_tasks(spark, data_dir))
+
+
 def point_makespan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makespan from estimated durations, with the number of kept tasks."""
     g = scoring_graph(spark, data_dir)

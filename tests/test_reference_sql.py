@@ -35,6 +35,7 @@ QUERIES = {
     "duplicate_task_keys": quality.duplicate_task_keys,
     "orphan_rows": quality.orphan_rows,
     "predecessor_rank": delay.predecessor_rank,
+    "report_latency_profile": quality.report_latency_profile,
 }
 
 

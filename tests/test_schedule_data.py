@@ -169,3 +169,25 @@ def test_risk_ranking_order(spark, odd):
     ranked = schedule.project_risk_ranking(spark, d).collect()
     risk = sorted(((-r.risk, r.project_id) for r in schedule.makespan_risk(spark, d).collect()))[:20]
     assert [(r.rank, r.project_id) for r in ranked] == [(i + 1, p) for i, (_, p) in enumerate(risk)]
+
+
+def test_critical_path_frequency(spark, odd):
+    d, (t, e, nodes, edges), _ = odd
+    per = _durations(d, nodes, edges)
+    want = defaultdict(lambda: [0, 0, 0.0])
+    for (p, sc), dur in per.items():
+        if p not in nodes:
+            continue
+        times = ref.finishes(nodes[p], edges[p], defaultdict(lambda: 1.0, {k: dur.get(k, 1.0) for k in nodes[p]}))
+        for k, (_, finish, late) in times.items():
+            c = want[(p, k)]
+            c[0] += 1
+            c[1] += abs(late - finish) <= 1e-9
+            c[2] += late - finish
+    got = {(r.project_id, r.task_id): r for r in schedule.critical_path_frequency(spark, d).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, crit, slack) in want.items():
+        r = got[k]
+        assert (r.scenarios, r.critical_scenarios) == (n, crit)
+        assert r.critical_share == pytest.approx(crit / n)
+        assert r.mean_slack == pytest.approx(slack / n, abs=1e-9)
