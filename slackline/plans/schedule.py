@@ -9,14 +9,16 @@ cycle are left out of every finish-time computation; ``cycle_audit`` and
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Callable, TypeVar
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slackline.functions.columns import floor_one
 from slackline.operators import graph, schedule
 from slackline.plans import inputs
-from slackline.session import cut_lineage
+from slackline.session import checkpoint_root, cut_lineage
 from slackline.sources.tables import write_table
 
 
@@ -46,6 +48,8 @@ def side_graph(tasks: DataFrame, edges: DataFrame) -> SideGraph:
     return SideGraph(nodes, e, cut_lineage(levels), cut_lineage(cyclic), cyclic_edges)
 
 
+T = TypeVar("T")
+
 # Levels of a side are computed once per session and input state: every
 # finish-time query of the session reuses the checkpointed result.
 _GRAPHS: dict[tuple[str, str, str], SideGraph] = {}
@@ -67,6 +71,36 @@ def clear_cached_graphs() -> None:
     _GRAPHS.clear()
 
 
+def on_both_sides(
+    spark: SparkSession, data_dir: str, work: Callable[[str, SideGraph], T]
+) -> dict[str, T]:
+    """``work(side, graph)`` for the history and the scoring graph, run concurrently.
+
+    A side's graph loops are chains of small dependent jobs whose steps are
+    bound by job latency, not data, and the two sides share nothing, so they
+    are submitted from two driver threads and the scheduler interleaves their
+    stages.  The first error of either side is raised.
+    """
+    checkpoint_root(spark)
+    results: dict[str, T] = {}
+    errors: list[BaseException] = []
+
+    def run(side: str) -> None:
+        try:
+            results[side] = work(side, _cached_graph(spark, data_dir, side))
+        except BaseException as exc:
+            errors.append(exc)
+
+    threads = [InheritableThread(target=run, args=(side,)) for side in ("history", "scoring")]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
+    return results
+
+
 def scoring_graph(spark: SparkSession, data_dir: str) -> SideGraph:
     return _cached_graph(spark, data_dir, "scoring")
 
@@ -98,9 +132,8 @@ def _audit(g: SideGraph, side: str) -> DataFrame:
 
 def cycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks on or downstream of a cycle, for history and scoring projects."""
-    return _audit(history_graph(spark, data_dir), "history").unionByName(
-        _audit(scoring_graph(spark, data_dir), "scoring")
-    )
+    audits = on_both_sides(spark, data_dir, lambda side, g: _audit(g, side))
+    return audits["history"].unionByName(audits["scoring"])
 
 
 def project_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
