@@ -191,3 +191,18 @@ def test_critical_path_frequency(spark, odd):
         assert (r.scenarios, r.critical_scenarios) == (n, crit)
         assert r.critical_share == pytest.approx(crit / n)
         assert r.mean_slack == pytest.approx(slack / n, abs=1e-9)
+
+
+def test_both_sides_run_and_errors_reach_the_caller(spark, odd):
+    d = odd[0]
+    sizes = schedule.on_both_sides(spark, d, lambda side, g: (side, g.nodes.count()))
+    assert sizes["history"] == ("history", len({(p, k) for p, ks in odd[2][2].items() for k in ks}))
+    assert sizes["scoring"] == ("scoring", len({(p, k) for p, ks in odd[1][2].items() for k in ks}))
+
+    def fail_on_scoring(side, g):
+        if side == "scoring":
+            raise ValueError("scoring side failed")
+        return g.nodes.count()
+
+    with pytest.raises(ValueError, match="scoring side failed"):
+        schedule.on_both_sides(spark, d, fail_on_scoring)
