@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from slackline.llm.text import by_bytes, documents
 
@@ -156,7 +157,10 @@ def labelled_chunks(
 
 
 def score_quality(docs: DataFrame, net: ChunkNet | None, prior: float = 0.5) -> DataFrame:
-    """``doc_id`` and ``score`` of every row; without a network each score is ``prior``."""
+    """All columns of ``docs`` and ``score``, which replaces a column of that name.
+
+    Null texts count as empty.  Without a network each score is ``prior``.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
@@ -168,10 +172,10 @@ def score_quality(docs: DataFrame, net: ChunkNet | None, prior: float = 0.5) ->
                 odds = np.concatenate([net.evidence(whole[k : k + 64]) for k in range(0, len(whole), 64)])
                 means = np.add.reduceat(odds.astype(np.float64), np.concatenate([[0], np.cumsum(counts)[:-1]])) / counts
                 scores = 1 / (1 + np.exp(-np.clip(means, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    docs = docs.drop("score")
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = 4000) -> ChunkNet | None:
@@ -180,6 +184,12 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = 4000) -> C
     return fit_chunk_net(chunks, goal) if len(set(goal.tolist())) == 2 else None
 
 
+def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those whose probability of being good is below ``THRESHOLD``."""
+    scored = score_quality(docs, fit_quality_model(docs, labels))
+    return scored.where(F.col("score") >= THRESHOLD).select(*docs.columns)
+
+
 def held_out() -> Column:
     """Whether a key belongs to the fifth whose labels are kept for testing; false for a null key."""
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
@@ -189,7 +199,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents; a fifth of the labels, by key hash, is never learned from."""
     docs = documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    scored = score_quality(docs, fit_quality_model(docs, labels.where(~held_out())))
+    scored = score_quality(docs.select("doc_id", "text"), fit_quality_model(docs, labels.where(~held_out())))
     return scored.select(
         "doc_id",
         held_out().alias("held_out"),
