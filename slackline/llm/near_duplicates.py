@@ -3,23 +3,26 @@
 A document is its set of word shingles.  In each of several independent trees
 documents branch by selected minwise tokens of their sets, so two documents
 follow the same path with a probability that grows with their similarity.
-Small nodes are compared exhaustively.  A large node's documents are compared
-with one pivot and then branch further, until its parts are small or all its
-documents are known to belong together.  Every link is confirmed on full sets.
+Nodes where few documents are outside the largest known component are compared
+exhaustively.  In other nodes all documents are compared with one pivot and then
+branch further, until that holds for the parts.  Every link is confirmed on full
+sets.
 
 Groups of copies never meet in one task: equal sets are merged by a map-side
 aggregate first, and members of one component are not compared again.
 
 With 24 trees whose first nodes lie four tokens deep, a pair at the threshold
 of 0.8 shares a first node with probability above 0.99999, and closer pairs with
-more.  Deeper nodes branch 1.25 times on average, the inverse of the threshold,
-which keeps the chance for pairs in large nodes.
+more.  Deeper nodes branch by four tokens at once into 2.44 children on average,
+the inverse of the chance that a pair at the threshold agrees on all four, which
+keeps the chance for pairs in large nodes.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,7 @@ from slackline.session import cut_lineage, scratch_path
 TREES = 24
 FIRST_DEPTH = 4
 TOKENS = TREES * FIRST_DEPTH
-SMALL_NODE = 32
-MAX_DEPTH = 60
+FEW_OUTSIDERS = 8
 SIMILAR_PERCENT = 80
 
 
@@ -164,14 +166,14 @@ def first_nodes(sets: DataFrame) -> DataFrame:
 
 
 def next_nodes(members: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Branch the members of large nodes by one token that their path selects, and every fourth path by two."""
+    """Branch the members of nodes by ``FIRST_DEPTH`` tokens that their path selects, two or three times."""
 
     def child(salt: int) -> Column:
-        chosen = F.xxhash64("path", F.lit(salt))
-        return F.xxhash64("path", F.lit(salt), F.element_at("tokens", (F.pmod(chosen, F.lit(TOKENS)) + 1).cast("int")))
+        places = [F.pmod(F.xxhash64("path", F.lit(salt), F.lit(k)), F.lit(TOKENS)) + 1 for k in range(FIRST_DEPTH)]
+        return F.xxhash64("path", F.lit(salt), *[F.element_at("tokens", p.cast("int")) for p in places])
 
-    twice = F.pmod(F.xxhash64("path", F.lit(2)), F.lit(4)) == 0
-    children = F.when(twice, F.array(child(0), child(1))).otherwise(F.array(child(0)))
+    thrice = F.pmod(F.xxhash64("path", F.lit(3)), F.lit(100)) < 44
+    children = F.when(thrice, F.array(*map(child, range(3)))).otherwise(F.array(*map(child, range(2))))
     return members.join(tokens, "set_key").select(F.explode(children).alias("path"), "set_key", "n_shingles")
 
 
@@ -185,12 +187,33 @@ def _with_pivot(members: DataFrame) -> DataFrame:
     return own.where("x.root <> pivot.root").select(*_pair("x", "pivot"))
 
 
-def _all_pairs(members: DataFrame) -> DataFrame:
-    """Pairs from different components inside nodes, each of at most ``SMALL_NODE`` members."""
+def _outsider_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of each node's few outsiders with all its members from other components."""
     own = F.struct("set_key", "n_shingles", "root")
-    listed = members.groupBy("path").agg(F.collect_list(own).alias("all"))
-    every = listed.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
-    return every.where("x.set_key > y.set_key and x.root <> y.root").select(*_pair("x", "y"))
+    listed = members.where("root <> main").groupBy("path").agg(F.collect_list(own).alias("all"))
+    every = members.select("path", own.alias("x")).join(listed, "path").select("x", F.explode("all").alias("y"))
+    pairs = every.where("x.root <> y.root").select(*_pair("x", "y"))
+    swap = F.col("a") < F.col("b")
+    return pairs.select(
+        F.greatest("a", "b").alias("a"),
+        F.least("a", "b").alias("b"),
+        F.when(swap, F.col("m")).otherwise(F.col("n")).alias("n"),
+        F.when(swap, F.col("n")).otherwise(F.col("m")).alias("m"),
+    )
+
+
+def _mixed_nodes(members: DataFrame, common_pivot: bool) -> DataFrame:
+    """Members of nodes with several components, and of each node its largest one (``main``), the
+    members outside it (``outsiders``) and a ``pivot``."""
+    order = F.lit(0).cast("long") if common_pivot else F.xxhash64("path", "set_key")
+    own = F.struct(order.alias("order"), "set_key", "n_shingles", "root")
+    parts = members.groupBy("path", "root").agg(F.count("*").alias("size"), F.min(own).alias("pivot"))
+    nodes = parts.groupBy("path").agg(
+        (F.sum("size") - F.max("size")).alias("outsiders"),
+        F.max_by("root", F.struct("size", "root")).alias("main"),
+        F.min("pivot").alias("pivot"),
+    )
+    return members.join(nodes.where("outsiders > 0"), "path")
 
 
 def link_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame | None:
@@ -208,27 +231,22 @@ def link_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     chosen = texts.join(wanted, (texts["text_key"] == wanted["text_key"]) & texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
     full = cut_lineage(full_sets(chosen, width))
     roots, edges, tried = None, None, None
-    for depth in range(MAX_DEPTH):
+    for depth in count():
         members = nodes.withColumn("root", F.col("set_key"))
         if roots is not None:
-            members = nodes.join(roots.withColumnRenamed("id", "set_key"), "set_key", "left").withColumn(
-                "root", F.coalesce("root", "set_key")
-            )
-        own = F.struct("set_key", "n_shingles", "root")
-        groups = members.groupBy("path").agg(
-            F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"), F.min(own).alias("pivot")
-        )
-        mixed = cut_lineage(members.join(groups.where("low <> high").drop("low", "high"), "path"))
+            known = roots.withColumnRenamed("id", "set_key")
+            members = nodes.join(known, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+        mixed = cut_lineage(_mixed_nodes(members, common_pivot=depth == 0))
         if mixed.isEmpty():
-            break
+            return roots
         if depth == 0:
             # most copies hang on the pivot they meet most often; the next step compares what is left
             often = _with_pivot(mixed).groupBy("a", "b", "n", "m").count()
             best = F.max_by(F.struct("b", "n", "m"), F.struct("count", "b"))
             pairs = often.groupBy("a").agg(best.alias("x")).select("a", "x.*")
         else:
-            large = F.col("size") > SMALL_NODE
-            pairs = _all_pairs(mixed.where(~large)).union(_with_pivot(mixed.where(large))).distinct()
+            few = F.col("outsiders") <= FEW_OUTSIDERS
+            pairs = _outsider_pairs(mixed.where(few)).union(_with_pivot(mixed.where(~few))).distinct()
         able = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
         pairs = pairs.where(able).select("a", "b")
         if tried is not None:
@@ -241,9 +259,7 @@ def link_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
             roots = connected(edges)
             edges = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
         if depth:
-            large = mixed.where(F.col("size") > SMALL_NODE).select("path", "set_key", "n_shingles")
-            nodes = next_nodes(large, sets.select("set_key", "tokens"))
-    return roots
+            nodes = next_nodes(mixed.where(~few).select("path", "set_key", "n_shingles"), sets.select("set_key", "tokens"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = SIMILAR_PERCENT) -> DataFrame:
