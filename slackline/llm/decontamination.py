@@ -82,16 +82,16 @@ def benchmark_seeds(items: DataFrame, key: str = "item_id") -> DataFrame:
     return rows.mapInArrow(build, f"seed long, item {kind}, place long, item_words binary")
 
 
-def bit_table(seeds: DataFrame) -> np.ndarray:
-    """A table of ``2**FILTER_BITS`` bits with a bit set for every seed; its size never grows."""
-    slot = F.col("seed").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+def bit_table(seeds: DataFrame, width: int = FILTER_BITS) -> np.ndarray:
+    """A table of ``2**width`` bits with a bit set for every ``seed``; its size never grows."""
+    slot = F.col("seed").bitwiseAND(F.lit((1 << width) - 1))
     rows = (
         seeds.select(F.shiftright(slot, 3).cast("int").alias("byte"), F.expr("shiftleft(1, cast(seed & 7 as int))").alias("bit"))
         .groupBy("byte")
         .agg(F.bit_or("bit").alias("bits"))
         .toArrow()
     )
-    table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    table = np.zeros(1 << (width - 3), np.uint8)
     table[rows["byte"].to_numpy()] = rows["bits"].to_numpy()
     return table
 
