@@ -57,18 +57,28 @@ Token = tuple[str, str]  # a tag with its names and no text, or an empty tag and
 
 
 def page_tokens(page: str) -> list[Token]:
-    """The tags and texts of a page, without what a reader never sees."""
+    """The tags and texts of a page, without what a reader never sees.
+
+    Inline tags without names are left out, so that a text is a whole block's.
+    """
     found, at = [], 0
     page = _HIDDEN.sub(" ", page)
     for m in _TAG.finditer(page):
         if m.start() > at:
             found.append(("", page[at : m.start()]))
         names = " ".join(n.strip("\"'") for n in _NAMES.findall(m[3])).lower() if m[3] else ""
-        found.append((f"{m[1]}{m[2].lower()} {names}".strip(), ""))
         at = m.end()
+        if names or m[2].lower() not in _INLINE:
+            found.append((f"{m[1]}{m[2].lower()} {names}".strip(), ""))
     if at < len(page):
         found.append(("", page[at:]))
-    return found
+    blocks: list[Token] = []
+    for tag, text in found:
+        if not tag and blocks and not blocks[-1][0]:
+            blocks[-1] = ("", blocks[-1][1] + text)
+        else:
+            blocks.append((tag, text))
+    return blocks
 
 
 def fold_repeats(tags: list[str], longest: int = 8) -> list[tuple[str, list[int]]]:
@@ -91,14 +101,17 @@ def fold_repeats(tags: list[str], longest: int = 8) -> list[tuple[str, list[int]
 
 
 def infer_wrapper(pages: list[str]) -> list[dict]:
-    """Align pages into a wrapper: items with ``tag``, ``text`` (None for a slot), ``seen`` pages, ``optional``, ``repeated``."""
+    """Align pages into a wrapper: items with ``tag``, ``texts``, ``seen`` pages, ``optional``, ``repeated``.
+
+    ``texts`` are those that an item has had on every page; a slot has none.
+    """
     wrapper: list[dict] = []
     for number, page in enumerate(pages):
         tokens = page_tokens(page)
         items = [
             {
                 "tag": tag,
-                "text": _clean(tokens[places[0]][1]) if not tag and len(places) == 1 else None,
+                "texts": set() if tag else {_clean(tokens[k][1]) for k in places},
                 "seen": 1,
                 "optional": number > 0,
                 "repeated": len(places) > 1,
@@ -112,8 +125,7 @@ def infer_wrapper(pages: list[str]) -> list[dict]:
         for step, a, b, c, d in SequenceMatcher(None, [x["tag"] for x in wrapper], [x["tag"] for x in items], False).get_opcodes():
             if step == "equal":
                 for old, new in zip(wrapper[a:b], items[c:d]):
-                    same = old["text"] if old["text"] == new["text"] else None
-                    merged.append({**old, "text": same, "seen": old["seen"] + 1, "repeated": old["repeated"] or new["repeated"]})
+                    merged.append({**old, "texts": old["texts"] & new["texts"], "seen": old["seen"] + 1, "repeated": old["repeated"] or new["repeated"]})
             else:
                 merged += [{**x, "optional": True} for x in wrapper[a:b]] + items[c:d]
         wrapper = merged
@@ -122,7 +134,7 @@ def infer_wrapper(pages: list[str]) -> list[dict]:
 
 def fixed_texts(wrapper: list[dict]) -> list[str]:
     """Texts of the template: the same wherever the wrapper's item occurred, on ``MIN_PAGES`` pages at least."""
-    return sorted({x["text"] for x in wrapper if x["text"] and x["seen"] >= MIN_PAGES})
+    return sorted({t for x in wrapper if x["seen"] >= MIN_PAGES for t in x["texts"] if t})
 
 
 def _clean(text: str) -> str:
