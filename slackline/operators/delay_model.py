@@ -174,10 +174,15 @@ def _regressor(settings: BoostSettings, rounds: int, seed: int) -> GBTRegressor:
     )
 
 
-def best_round(curve: list[float]) -> int:
-    """1-based round with the lowest error, the earliest on ties."""
+def best_round(curve: list[float], patience: int | None = None) -> int:
+    """1-based round with the lowest error, the earliest on ties.
+
+    With ``patience``, rounds after so many without an improvement don't count.
+    """
     best, best_err = 0, float("inf")
     for i, err in enumerate(curve):
+        if patience is not None and i - best >= patience:
+            break
         if err < best_err:
             best, best_err = i + 1, err
     return best
@@ -200,7 +205,7 @@ def fit_with_early_stopping(
     while True:
         model = _regressor(settings, budget, seed).fit(train)
         curve = [float(x) for x in model.evaluateEachIteration(val, "absolute")]
-        best = best_round(curve)
+        best = best_round(curve, settings.patience)
         if best + settings.patience <= budget or budget >= settings.max_rounds:
             break
         budget = min(settings.max_rounds, budget * 2)

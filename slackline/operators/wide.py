@@ -134,9 +134,11 @@ def predecessor_rows(edges: DataFrame, attrs: DataFrame, count_null_predecessors
         joined.groupBy("project_id", "succ_task_id")
         .agg(
             count.alias("num_predecessors"),
+            F.count("pred_task_id").alias("_known"),
             F.sort_array(F.collect_list(element)).alias("predecessors"),
         )
-        .where(F.size("predecessors") > 0)
+        .where("_known > 0")  # on the count, so that plans that only count can drop the lists
+        .drop("_known")
     )
     sa = attrs.select(
         F.col("project_id").alias("_p"),
@@ -200,7 +202,7 @@ def flatten_slots(wide: DataFrame, k: int | None = None) -> DataFrame:
     """The flat wide table: base columns, then (id, delay, planned) per slot.
 
     Slot k is the k-th predecessor by ascending id; lists shorter than K are
-    null-padded and longer ones are cut at K.
+    null-padded, and a longer one is an error.
     """
     k = max_slots(wide) if k is None else k
     slots = [
@@ -208,7 +210,9 @@ def flatten_slots(wide: DataFrame, k: int | None = None) -> DataFrame:
         for i in range(1, k + 1)
         for f in SLOT_FIELDS
     ]
-    return wide.select(*[F.col(c) for c in BASE_COLUMNS], *slots)
+    too_long = F.raise_error(F.lit(f"a task has more than {k} predecessors; allow more slots"))
+    count = F.when(F.size("predecessors") > k, too_long).otherwise(F.col("num_predecessors")).alias("num_predecessors")
+    return wide.select(*[count if c == "num_predecessors" else F.col(c) for c in BASE_COLUMNS], *slots)
 
 
 def slots_from_flat(flat: DataFrame) -> DataFrame:

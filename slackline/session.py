@@ -60,11 +60,11 @@ def _join(root: str, *parts: str) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder.
 
-    The folder is ``slackline.work.dir`` if set, else ``slackline`` under the
+    The folder is ``spark.slackline.work.dir`` if set, else ``slackline`` under the
     checkpoint root.  Job outputs without an explicit path (saved models, the
     tables written by the query entry points) go here.
     """
-    root = spark.conf.get("slackline.work.dir", None)
+    root = spark.conf.get("spark.slackline.work.dir", None)
     if not root:
         root = _join(checkpoint_root(spark), "slackline")
     return _join(root, *parts)

@@ -95,3 +95,9 @@ def test_forest_beats_the_mean(spark):
     out = fm.forecast(result.model, inputs.scoring_tasks(spark, d))
     keys = inputs.scoring_tasks(spark, d).select("project_id", "task_id").distinct().count()
     assert out.count() == keys and out.where("pred_task_delay_days IS NULL").count() == 0
+
+
+def test_patience_stops_at_a_long_plateau():
+    curve = [5.0, 4.0, *[4.5] * 60, 3.0]
+    assert dm.best_round(curve, patience=50) == 2
+    assert dm.best_round(curve, patience=61) == len(curve) == dm.best_round(curve)

@@ -131,7 +131,7 @@ def test_earliest_finish_and_makespans(spark, odd):
 def test_critical_tasks_laws(spark, odd):
     d = odd[0]
     crit = schedule.critical_tasks(spark, d)
-    assert crit.where("slack < -1e-9").count() == 0
+    assert crit.where("slack < 0").count() == 0
     per_scenario = crit.groupBy("project_id", "scenario_id").agg({"critical": "max"}).collect()
     assert all(r[2] for r in per_scenario)
 

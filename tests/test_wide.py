@@ -184,3 +184,9 @@ def test_constant_target_r2(spark):
     assert profile.error_metrics(df, "y", "p", ["g"]).first().r2 == 0.0
     df = spark.createDataFrame([("x", 2.0, 1.0)], "g string, y double, p double")
     assert profile.error_metrics(df, "y", "p", ["g"]).first().r2 is None
+
+
+def test_too_few_slots_fail_instead_of_cutting(spark):
+    w = wide.training_rows(spark.createDataFrame([(3, i, 9) for i in (1, 2, 4)], EDGES), spark.createDataFrame([], TASKS))
+    with pytest.raises(Exception, match="more than 2 predecessors"):
+        wide.flatten_slots(w, 2).collect()
