@@ -64,19 +64,33 @@ def decode_ranks(control: bytes, data: bytes, counts: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def count_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``id`` and its ``count`` over all documents, each with its end id."""
-    size = max(load_tokenizer(tokenizer).get_vocab_size(), end_id + 1)
+def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``doc_id`` and ``ids`` (little-endian, 32 bits each) of every document, with its end id."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            found, edges = encode_texts(batch["text"], tokenizer, spaces_matter=True)
+            ids = [np.append(found[a:b], np.uint32(end_id)).astype("<u4").tobytes() for a, b in zip(edges, edges[1:])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
+
+
+def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), "<u4") for x in batch["ids"]]
+
+
+def count_ids(rows: DataFrame, size: int) -> DataFrame:
+    """``id`` and its ``count`` over all tokenized documents, for ids below ``size``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in by_bytes(batches):
-            total += np.bincount(encode_texts(batch["text"], tokenizer, spaces_matter=True)[0], minlength=size)
-            total[end_id] += batch.num_rows
+        for batch in by_bytes(batches, "ids"):
+            total += np.bincount(np.concatenate(_ids(batch)), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "count"])
 
-    return docs.select("text").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    return rows.select("ids").mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -86,9 +100,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     null keys first; rows with the same key lie next to each other.
     """
     spark = docs.sparkSession
-    rows = keyed_text(docs)
+    # written once, because both the ranks and the order of documents need all ids
+    unordered = scratch_path(spark, "token-ids")
+    tokenized(keyed_text(docs), tokenizer, end_id).write.parquet(unordered)
+    rows = spark.read.parquet(unordered)
+    size = max(load_tokenizer(tokenizer).get_vocab_size(), end_id + 1)
     by_count = Window.orderBy(F.desc("count"), "id")  # over the vocabulary, whose size is fixed
-    ranked = count_ids(rows, tokenizer, end_id).select((F.row_number().over(by_count) - 1).alias("rank"), "id")
+    ranked = count_ids(rows, size).select((F.row_number().over(by_count) - 1).alias("rank"), "id")
     ranked.coalesce(1).write.parquet(f"{path}/vocabulary")
     ids = read_vocabulary(spark, path)
     rank_of = np.zeros(int(ids.max(initial=0)) + 1, np.uint32)
@@ -97,11 +115,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for batch in by_bytes(batches):
-            found, edges = encode_texts(batch["text"], tokenizer, spaces_matter=True)
-            ranks = [shared.value[np.append(found[a:b], np.uint32(end_id))] for a, b in zip(edges, edges[1:])]
-            control, data = zip(*map(encode_ranks, ranks))
-            counts = np.diff(edges) + 1
+        for batch in by_bytes(batches, "ids"):
+            own = _ids(batch)
+            control, data = zip(*(encode_ranks(shared.value[x]) for x in own))
+            counts = np.array([len(x) for x in own])
             columns = [
                 batch["shard"][:1],
                 pa.array([before], pa.int64()),
@@ -113,7 +130,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             yield pa.RecordBatch.from_arrays(columns, BLOCK_COLUMNS)
             before += int(counts.sum())
 
-    # ordered before it is encoded, because finding the ranges reads the input twice
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("shard", F.spark_partition_id())
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"shard int, before long, doc_id array<{kind}>, n_ids array<long>, control binary, data binary"
