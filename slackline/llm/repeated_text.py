@@ -6,34 +6,43 @@ decided in the array of all ``LENGTH``-byte suffix prefixes, sorted by a 64-bit
 name of each prefix: equal prefixes are neighbours there.  Names take the
 place of recursive ranking, so no order has to be sent back between rounds.
 
-Two steps keep the sorted array small without losing a repeat.  A string's
-smallest 32-byte gram is the same in each of its copies, so only strings whose
-smallest gram occurs twice in the corpus can repeat; a bit table of fixed size
-holds those grams.  And equal texts in one batch are read once.
+Most repeats are settled before that, so that the sorted array stays small:
+
+* Texts that occur as a whole more than once are repeats; one copy goes on.
+* A string's smallest 32-byte gram is the same in each of its copies, so only
+  strings whose smallest gram occurs twice can repeat.
+* Neighbouring strings with one smallest gram form a window of about 85.  All
+  strings of a window that occurs twice repeat.  Strings are named one by one
+  only where a gram has different windows, and once for each of these.
+
+Bit tables of fixed size hold the choices.  Fuller tables only let more strings
+through to the exact steps.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slackline.llm.decontamination import bit_table
 from slackline.llm.text import by_bytes, documents, keyed_text, mix
+from slackline.session import scratch_path
 
 LENGTH = 200
 GRAM = 32
-TABLE_BITS = 27  # 16 MB; a fuller table lets more strings through to the exact step
+TABLE_BITS = 27  # 16 MB
 PART_BYTES = 4 << 20  # text bytes whose prefixes are sorted together
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    both = left * np.uint64(0x9E3779B97F4A7C15) + right
+    both = left * SPREAD + right
     return both ^ (both >> np.uint64(31))
 
 
@@ -67,83 +76,139 @@ def smallest_grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams, sliding(grams, LENGTH - GRAM + 1, np.minimum)
 
 
-def _long_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """Key and bytes of each different text of at least ``LENGTH`` bytes."""
-    keys = batch["text_key"].to_numpy()
-    for k in np.unique(keys, return_index=True)[1].tolist():
-        data = np.frombuffer(batch["text"][k].as_buffer(), np.uint8)
-        if len(data) >= LENGTH:
-            yield int(keys[k]), data
+def in_table(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Whether the bit of each name is set in a table of ``TABLE_BITS``."""
+    slot = (names & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
+    return ((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
+
+
+def text_windows(data: np.ndarray, key: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring strings with one smallest gram: their starts, sizes, grams and names of their places."""
+    least = smallest_grams(data)[1]
+    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    spots = mix(np.uint64(key & 0xFFFFFFFFFFFFFFFF) + SPREAD * (starts + 1).astype(np.uint64))
+    return starts, np.diff(starts, append=len(least)), least[starts], spots
+
 
+def _one_of_each(batches: Iterator[pa.RecordBatch], chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Key and bytes of the texts whose rows are chosen."""
+    for batch in by_bytes(batches):
+        for k in np.flatnonzero(in_table(chosen, batch["row_key"].to_numpy().view(np.uint64))).tolist():
+            yield batch["text_key"][k].as_py(), np.frombuffer(batch["text"][k].as_buffer(), np.uint8)
 
-def repeated_grams(texts: DataFrame) -> DataFrame:
+
+def _signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
+
+
+def repeated_grams(texts: DataFrame, chosen: Broadcast) -> DataFrame:
     """Names (``seed``) of grams that are smallest in some long string and occur at two places or more."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            copies = dict(zip(*np.unique(batch["text_key"].to_numpy(), return_counts=True)))
-            found, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for key, data in _long_texts(batch):
-                grams, least = smallest_grams(data)
-                edge = np.zeros(LENGTH - GRAM, np.uint64)
-                reached = sliding(np.concatenate([edge, least, edge]), LENGTH - GRAM + 1, np.maximum)
-                found.append(grams[reached == grams])
-                times.append(np.full(len(found[-1]), copies[key]))
-            names, where = np.unique(np.concatenate(found), return_inverse=True)
-            total = np.bincount(where, np.concatenate(times), len(names)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(total)], ["seed", "times"])
+        for _, data in _one_of_each(batches, chosen.value):
+            grams, least = smallest_grams(data)
+            edge = np.zeros(LENGTH - GRAM, np.uint64)
+            reached = sliding(np.concatenate([edge, least, edge]), LENGTH - GRAM + 1, np.maximum)
+            names, times = np.unique(grams[reached == grams], return_counts=True)
+            yield pa.RecordBatch.from_arrays([_signed(names), pa.array(times)], ["seed", "times"])
 
     seen = texts.mapInArrow(scan, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times"))
     return seen.where("times > 1").select("seed")
 
 
-def repeated_places(texts: DataFrame) -> DataFrame:
-    """``text_key`` and ``places``: where repeated strings start in each text, as lists of 32-bit numbers."""
-    table = texts.sparkSession.sparkContext.broadcast(bit_table(repeated_grams(texts), TABLE_BITS))
+def candidate_windows(texts: DataFrame, chosen: Broadcast, grams: Broadcast) -> DataFrame:
+    """Windows whose gram is in the table ``grams``.
+
+    ``within`` tells that the gram lies at several places of the text, so that
+    strings of one window may equal each other.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, data in _one_of_each(batches, chosen.value):
+            starts, sizes, least, spots = text_windows(data, key)
+            every = prefix_names(data, GRAM)
+            values, times = np.unique(every[in_table(grams.value, every)], return_counts=True)
+            within = np.isin(least, values[times > 1])
+            place = np.arange(sizes.sum()) - np.repeat(starts, sizes)
+            names = mix(prefix_names(data, LENGTH) + SPREAD * place.astype(np.uint64))
+            windows = mix(np.add.reduceat(names, starts) + sizes.astype(np.uint64))
+            keep = np.flatnonzero(in_table(grams.value, least))
+            columns = [_signed(x[keep]) for x in (least, windows, spots)]
+            columns += [pa.array(np.full(len(keep), key, np.int64)), pa.array(within[keep])]
+            columns += [pa.array(x[keep].astype(np.int32)) for x in (starts, sizes)]
+            yield pa.RecordBatch.from_arrays(columns, ["gram", "name", "spot", "text_key", "within", "place", "size"])
+
+    return texts.mapInArrow(scan, "gram long, name long, spot long, text_key long, within boolean, place int, size int")
+
+
+def equal_strings(texts: DataFrame, chosen: Broadcast, grams: Broadcast, spots: Broadcast) -> DataFrame:
+    """``text_key`` and ``places`` (32-bit numbers) of equal strings in windows that both tables hold."""
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = table.value
-        for batch in by_bytes(batches):
-            copies = dict(zip(*np.unique(batch["text_key"].to_numpy(), return_counts=True)))
-            names, keys, places, twice = [], [], [], []
-            for key, data in _long_texts(batch):
-                slot = (smallest_grams(data)[1] & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
-                at = np.flatnonzero((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
-                names.append(prefix_names(data, LENGTH)[at])
-                places.append(at.astype(np.uint32))
-                keys.append(np.full(len(at), key, np.int64))
-                twice.append(np.full(len(at), copies[key] > 1))
-            if not names:
-                continue
-            names, keys, places, twice = map(np.concatenate, (names, keys, places, twice))
-            part = (names % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
-            rows = [order[a:b] for a, b in zip(cuts, [*cuts[1:], len(order)])]
-            columns = [pa.array(part[order][cuts])]
-            columns += [pa.array([x[r].tobytes() for r in rows], pa.binary()) for x in (names, keys, places, twice)]
-            yield pa.RecordBatch.from_arrays(columns, ["part", "names", "keys", "places", "twice"])
+        held, total = [], 0
+        for key, data in _one_of_each(batches, chosen.value):
+            starts, sizes, least, own = text_windows(data, key)
+            named = in_table(grams.value, least) & in_table(spots.value, own)
+            at = np.flatnonzero(np.repeat(named, sizes))
+            held.append((prefix_names(data, LENGTH)[at], np.full(len(at), key, np.int64), at.astype(np.uint32)))
+            total += len(at)
+            if total > 1 << 20:
+                yield deal(held)
+                held, total = [], 0
+        if total:
+            yield deal(held)
+
+    def deal(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = [np.concatenate(x) for x in zip(*held)]
+        part = (columns[0] % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        rows = [order[a:b] for a, b in zip(cuts, [*cuts[1:], len(order)])]
+        packed = [pa.array([x[r].tobytes() for r in rows], pa.binary()) for x in columns]
+        return pa.RecordBatch.from_arrays([pa.array(part[order][cuts]), *packed], ["part", "names", "keys", "places"])
 
     def compare(group: pa.Table) -> pa.Table:
         read = lambda c, kind: np.frombuffer(b"".join(group[c].to_pylist()), kind)
         names, keys, places = read("names", np.uint64), read("keys", np.int64), read("places", np.uint32)
         order = np.argsort(names)
         same = names[order][1:] == names[order][:-1]
-        again = read("twice", bool).copy()
+        again = np.zeros(len(names), bool)
         again[order[1:][same]] = again[order[:-1][same]] = True
         keys, places = keys[again], places[again]
-        order = np.lexsort((places, keys))
+        order = np.argsort(keys, kind="stable")
         keys, places = keys[order], places[order]
         cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
         lists = [places[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(keys)])]
         return pa.table({"text_key": pa.array(keys[cuts], pa.int64()), "places": pa.array(lists, pa.binary())})
 
-    named = texts.mapInArrow(name, "part long, names binary, keys binary, places binary, twice binary")
-    found = named.groupBy("part").applyInArrow(compare, "text_key long, places binary")
-    # equal texts repeat at the same places, so one copy of each list is enough
-    return found.distinct().groupBy("text_key").agg(F.collect_list("places").alias("places"))
+    named = texts.mapInArrow(name, "part long, names binary, keys binary, places binary")
+    return named.groupBy("part").applyInArrow(compare, "text_key long, places binary")
+
+
+def repeated_places(texts: DataFrame) -> DataFrame:
+    """Where repeated strings start in each text: ``runs`` of starts, and ``places`` as lists of 32-bit numbers."""
+    spark = texts.sparkSession
+    share = lambda seeds: spark.sparkContext.broadcast(bit_table(seeds, TABLE_BITS))
+    texts = texts.where(F.octet_length("text") >= LENGTH)
+    copies = texts.groupBy("text_key").agg(
+        F.count("*").alias("times"), F.min("row_key").alias("seed"), F.max(F.octet_length("text")).alias("n_bytes")
+    )
+    chosen = share(copies.select("seed"))
+    path = scratch_path(spark, "repeated-windows")
+    candidate_windows(texts, chosen, share(repeated_grams(texts, chosen))).write.parquet(path)
+    windows = spark.read.parquet(path)
+    different = windows.groupBy("gram", "name").agg(
+        F.count("*").alias("times"), F.min("spot").alias("seed"), F.max("within").alias("within")
+    )
+    mixed = different.groupBy(F.col("gram").alias("seed")).agg(F.count("*").alias("n"), F.max("within").alias("within"))
+    strings = equal_strings(texts, chosen, share(mixed.where("n > 1 or within").select("seed")), share(different.select("seed")))
+    whole = copies.where("times > 1").select("text_key", F.lit(0).alias("place"), F.expr(f"n_bytes - {LENGTH - 1}").alias("size"))
+    again = windows.join(different.where("times > 1").select("gram", "name"), ["gram", "name"], "left_semi")
+    runs = whole.unionByName(again.select("text_key", "place", "size")).select("text_key", F.struct("place", "size").alias("run"))
+    found = runs.unionByName(strings, allowMissingColumns=True).groupBy("text_key")
+    return found.agg(F.collect_list("run").alias("runs"), F.collect_list("places").alias("places"))
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
@@ -153,19 +218,20 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     the input, not on what is left.  Repeated rows are copies like any others.
     """
     rows = keyed_text(docs).withColumn("text_key", F.xxhash64("text"))
-    texts = rows.select("text_key", F.encode("text", "utf-8").alias("text"))
+    texts = rows.select("text_key", F.xxhash64("doc_id", "text_key").alias("row_key"), F.encode("text", "utf-8").alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
             kept, counts = [], []
-            for text, lists in zip(batch["text"], batch["places"].to_pylist()):
+            for text, runs, lists in zip(batch["text"], batch["runs"], batch["places"].to_pylist()):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
-                if lists:
-                    starts = np.frombuffer(b"".join(lists), np.uint32).astype(np.int64)
-                    starts = np.unique(starts)
-                    change[starts] += 1
-                    change[starts + LENGTH] -= 1
+                if runs.is_valid:
+                    alone = np.frombuffer(b"".join(lists), np.uint32).astype(np.int64)
+                    starts = np.concatenate([runs.values.field("place").to_numpy(), alone])
+                    sizes = np.concatenate([runs.values.field("size").to_numpy(), np.ones(len(alone), np.int64)])
+                    np.add.at(change, starts, 1)
+                    np.add.at(change, starts + sizes + LENGTH - 1, -1)
                 gone = np.cumsum(change)[:-1] > 0
                 kept.append(data[~gone].tobytes())
                 counts.append((len(data), int(gone.sum()), int(np.count_nonzero(np.diff(gone, prepend=False) & gone))))
@@ -177,7 +243,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     joined = rows.withColumn("text", F.encode("text", "utf-8")).join(repeated_places(texts), "text_key", "left")
     schema = f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long"
-    return joined.select("doc_id", "text", "places").mapInArrow(cut, schema)
+    return joined.select("doc_id", "text", "runs", "places").mapInArrow(cut, schema)
 
 
 def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:

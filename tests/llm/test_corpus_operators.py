@@ -192,6 +192,10 @@ def test_page_text_keeps_the_article_only(spark):
 def test_repeated_strings_are_removed_as_brute_force_does(spark):
     shared = prose(50, 70)
     texts = [*ODD_TEXTS, f"{prose(51, 40)} {shared} end", f"start {shared}", shared[:199], prose(52, 60), prose(53, 50), prose(53, 50), None]
+    edited = prose(54, 200).split(" ")
+    texts += [" ".join([*edited[:k], f"edit{k}", *edited[k + 1 :]]) for k in (20, 90, 95, 160)]
+    texts += [f"{prose(55 + k, 30)} {edited[5]} {' '.join(edited[60:99])} {prose(65 + k, 30)}" for k in range(5)]
+    texts += ["q " + "abcdefghij" * 22 + prose(80, 60), f"{prose(81, 80)} {prose(82, 50)} and {prose(82, 50)}"]
     data = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
     for d in data:
