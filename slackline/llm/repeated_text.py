@@ -36,6 +36,7 @@ from slackline.session import scratch_path
 LENGTH = 200
 GRAM = 32
 TABLE_BITS = 27  # 16 MB
+BLOCK_BYTES = 1 << 18  # text bytes read at once, few enough for a processor's cache
 PART_BYTES = 4 << 20  # text bytes whose prefixes are sorted together
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
@@ -70,31 +71,55 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def smallest_grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of all grams, and for every long string the name of its smallest gram."""
-    grams = prefix_names(data, GRAM)
-    return grams, sliding(grams, LENGTH - GRAM + 1, np.minimum)
-
-
 def in_table(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
     """Whether the bit of each name is set in a table of ``TABLE_BITS``."""
     slot = (names & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
     return ((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
 
 
-def text_windows(data: np.ndarray, key: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring strings with one smallest gram: their starts, sizes, grams and names of their places."""
-    least = smallest_grams(data)[1]
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    spots = mix(np.uint64(key & 0xFFFFFFFFFFFFFFFF) + SPREAD * (starts + 1).astype(np.uint64))
-    return starts, np.diff(starts, append=len(least)), least[starts], spots
-
-
-def _one_of_each(batches: Iterator[pa.RecordBatch], chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Key and bytes of the texts whose rows are chosen."""
-    for batch in by_bytes(batches):
-        for k in np.flatnonzero(in_table(chosen, batch["row_key"].to_numpy().view(np.uint64))).tolist():
-            yield batch["text_key"][k].as_py(), np.frombuffer(batch["text"][k].as_buffer(), np.uint8)
+class Block:
+    """Several texts in one run of bytes, and the windows of neighbouring strings with one smallest gram."""
+
+    def __init__(self, keys: np.ndarray, texts: list[bytes]) -> None:
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+        length = np.fromiter(map(len, texts), np.int64, len(texts))
+        lead = LENGTH - 1  # a text's last places start no string
+        inside = np.stack([length - lead, np.full(len(texts), lead)], 1).reshape(-1)
+        fits = np.repeat(np.tile([True, False], len(texts)), inside)[: len(self.data) - lead]
+        self.grams = prefix_names(self.data, GRAM)
+        self.least = np.where(fits, sliding(self.grams, LENGTH - GRAM + 1, np.minimum), 0)
+        change = np.concatenate([[True], self.least[1:] != self.least[:-1], [True]]) | np.diff(fits, prepend=False, append=False)
+        edges = np.flatnonzero(change)
+        held = fits[edges[:-1]]
+        self.starts, self.sizes = edges[:-1][held], np.diff(edges)[held]
+        self.row = np.searchsorted(np.cumsum(length), self.starts, side="right")
+        self.keys, self.places = keys[self.row], self.starts - (np.cumsum(length) - length)[self.row]
+        self.gram = self.least[self.starts]
+        self.spots = mix(self.keys.view(np.uint64) + SPREAD * (self.places + 1).astype(np.uint64))
+        self.ends = np.cumsum(length)
+
+    def anchors(self) -> np.ndarray:
+        """Places of the grams that are smallest in some string."""
+        edge = np.zeros(LENGTH - GRAM, np.uint64)
+        return np.flatnonzero(sliding(np.concatenate([edge, self.least, edge]), LENGTH - GRAM + 1, np.maximum) == self.grams)
+
+    def strings(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Names of all strings in some windows, their places in the window, and where each window begins in these."""
+        sizes = self.sizes[windows]
+        begin = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) - np.repeat(begin, sizes)
+        if not len(place):
+            return np.zeros(0, np.uint64), place, begin
+        return prefix_names(self.data, LENGTH)[np.repeat(self.starts[windows], sizes) + place], place, begin
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], chosen: np.ndarray) -> Iterator[Block]:
+    """The texts whose rows are chosen."""
+    for batch in by_bytes(batches, limit=BLOCK_BYTES):
+        held = pa.array(in_table(chosen, batch["row_key"].to_numpy().view(np.uint64)))
+        texts = batch["text"].filter(held).to_pylist()
+        if texts:
+            yield Block(batch["text_key"].filter(held).to_numpy(), texts)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -105,11 +130,8 @@ def repeated_grams(texts: DataFrame, chosen: Broadcast) -> DataFrame:
     """Names (``seed``) of grams that are smallest in some long string and occur at two places or more."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data in _one_of_each(batches, chosen.value):
-            grams, least = smallest_grams(data)
-            edge = np.zeros(LENGTH - GRAM, np.uint64)
-            reached = sliding(np.concatenate([edge, least, edge]), LENGTH - GRAM + 1, np.maximum)
-            names, times = np.unique(grams[reached == grams], return_counts=True)
+        for block in _blocks(batches, chosen.value):
+            names, times = np.unique(block.grams[block.anchors()], return_counts=True)
             yield pa.RecordBatch.from_arrays([_signed(names), pa.array(times)], ["seed", "times"])
 
     seen = texts.mapInArrow(scan, "seed long, times long").groupBy("seed").agg(F.sum("times").alias("times"))
@@ -124,18 +146,20 @@ def candidate_windows(texts: DataFrame, chosen: Broadcast, grams: Broadcast) ->
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, data in _one_of_each(batches, chosen.value):
-            starts, sizes, least, spots = text_windows(data, key)
-            every = prefix_names(data, GRAM)
-            values, times = np.unique(every[in_table(grams.value, every)], return_counts=True)
-            within = np.isin(least, values[times > 1])
-            place = np.arange(sizes.sum()) - np.repeat(starts, sizes)
-            names = mix(prefix_names(data, LENGTH) + SPREAD * place.astype(np.uint64))
-            windows = mix(np.add.reduceat(names, starts) + sizes.astype(np.uint64))
-            keep = np.flatnonzero(in_table(grams.value, least))
-            columns = [_signed(x[keep]) for x in (least, windows, spots)]
-            columns += [pa.array(np.full(len(keep), key, np.int64)), pa.array(within[keep])]
-            columns += [pa.array(x[keep].astype(np.int32)) for x in (starts, sizes)]
+        for block in _blocks(batches, chosen.value):
+            keep = np.flatnonzero(in_table(grams.value, block.gram))
+            if not len(keep):
+                continue
+            anchors = block.anchors()
+            text = np.searchsorted(block.ends, anchors, side="right")
+            own, times = np.unique(mix(block.grams[anchors] + text.astype(np.uint64)), return_counts=True)
+            within = np.isin(mix(block.gram[keep] + block.row[keep].astype(np.uint64)), own[times > 1])
+            names, place, begin = block.strings(keep)
+            total = np.add.reduceat(mix(names + SPREAD * place.astype(np.uint64)), begin)
+            windows = mix(total + block.sizes[keep].astype(np.uint64))
+            columns = [_signed(x) for x in (block.gram[keep], windows, block.spots[keep])]
+            columns += [pa.array(block.keys[keep]), pa.array(within)]
+            columns += [pa.array(x[keep].astype(np.int32)) for x in (block.places, block.sizes)]
             yield pa.RecordBatch.from_arrays(columns, ["gram", "name", "spot", "text_key", "within", "place", "size"])
 
     return texts.mapInArrow(scan, "gram long, name long, spot long, text_key long, within boolean, place int, size int")
@@ -148,12 +172,12 @@ def equal_strings(texts: DataFrame, chosen: Broadcast, grams: Broadcast, spots:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
-        for key, data in _one_of_each(batches, chosen.value):
-            starts, sizes, least, own = text_windows(data, key)
-            named = in_table(grams.value, least) & in_table(spots.value, own)
-            at = np.flatnonzero(np.repeat(named, sizes))
-            held.append((prefix_names(data, LENGTH)[at], np.full(len(at), key, np.int64), at.astype(np.uint32)))
-            total += len(at)
+        for block in _blocks(batches, chosen.value):
+            named = np.flatnonzero(in_table(grams.value, block.gram) & in_table(spots.value, block.spots))
+            names, place, _ = block.strings(named)
+            sizes = block.sizes[named]
+            held.append((names, np.repeat(block.keys[named], sizes), (np.repeat(block.places[named], sizes) + place).astype(np.uint32)))
+            total += len(names)
             if total > 1 << 20:
                 yield deal(held)
                 held, total = [], 0
