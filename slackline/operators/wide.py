@@ -215,11 +215,9 @@ def flatten_slots(wide: DataFrame, k: int | None = None) -> DataFrame:
     return wide.select(*[count if c == "num_predecessors" else F.col(c) for c in BASE_COLUMNS], *slots)
 
 
-def slots_from_flat(flat: DataFrame) -> DataFrame:
-    """Rebuild the array form from a flat wide table (inverse of flatten)."""
-    ks = sorted(
-        int(c.rsplit("_", 1)[1]) for c in flat.columns if c.startswith("pred_task_id_")
-    )
+def predecessor_list(columns: list[str]) -> Column:
+    """The ``predecessors`` list of a flat wide table with the given columns."""
+    ks = sorted(int(c.rsplit("_", 1)[1]) for c in columns if c.startswith("pred_task_id_"))
     elems = [
         F.when(
             F.col(f"pred_task_id_{i}").isNotNull(),
@@ -230,4 +228,9 @@ def slots_from_flat(flat: DataFrame) -> DataFrame:
     arr = F.filter(F.array(*elems), lambda x: x.isNotNull()) if elems else F.array().cast(
         T.ArrayType(PREDECESSOR)
     )
-    return flat.select(*BASE_COLUMNS, arr.cast(T.ArrayType(PREDECESSOR, True)).alias("predecessors"))
+    return arr.cast(T.ArrayType(PREDECESSOR, True)).alias("predecessors")
+
+
+def slots_from_flat(flat: DataFrame) -> DataFrame:
+    """Rebuild the array form from a flat wide table (inverse of flatten)."""
+    return flat.select(*BASE_COLUMNS, predecessor_list(flat.columns))

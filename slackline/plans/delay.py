@@ -223,19 +223,21 @@ def score_job(spark: SparkSession, model_dir: str, scoring_path: str, output_pat
     """Score a flat scoring table with a saved model and write the predictions.
 
     The written table is the input with ``pred_succ_task_delay_days`` as the
-    fourth column; every other column is unchanged, nulls included.
+    fourth column, or as the last one if the table has no known delays to
+    compare with; every other column is unchanged, nulls included.
     """
     model = dm.DelayModel.load(model_dir)
     flat = spark.read.parquet(scoring_path)
-    rows = wide.slots_from_flat(flat)
-    scored = model.transform(rows).select(*wide.KEY, dm.PREDICTION)
+    rows = flat.withColumn("predecessors", wide.predecessor_list(flat.columns))
     cols = flat.columns
-    out = flat.join(scored, wide.KEY, "left").select(*cols[:3], dm.PREDICTION, *cols[3:])
+    place = 3 if dm.LABEL in cols else len(cols)
+    out = model.transform(rows).select(*cols[:place], dm.PREDICTION, *cols[place:])
     write_table(out, output_path, sort_by=wide.KEY)
     written = spark.read.parquet(output_path)
+    known = written if dm.LABEL in cols else written.withColumn(dm.LABEL, F.lit(None).cast("double"))
     return ScoreReport(
         output_path,
-        profile.holdout_metrics(written),
+        profile.holdout_metrics(known),
         profile.prediction_summary(written),
         profile.feature_nonzero_share(rows, model.feature_columns),
     )
