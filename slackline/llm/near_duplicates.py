@@ -3,26 +3,26 @@
 A document is its set of word shingles.  In each of several independent trees
 documents branch by selected minwise tokens of their sets, so two documents
 follow the same path with a probability that grows with their similarity.
-Nodes where few documents are outside the largest known component are compared
-exhaustively.  In other nodes all documents are compared with one pivot and then
-branch further, until that holds for the parts.  Every link is confirmed on full
-sets.
+Nodes are compared exhaustively: as pairs where few documents are outside the
+largest known component, else block by block on full sets.  Only in nodes too
+large for that are all documents compared with one pivot and branch further,
+until their parts are small enough.  Every link is confirmed on full sets.
 
 Groups of copies never meet in one task: equal sets are merged by a map-side
 aggregate first, and members of one component are not compared again.
 
 With 24 trees whose first nodes lie four tokens deep, a pair at the threshold
 of 0.8 shares a first node with probability above 0.99999, and closer pairs with
-more.  Deeper nodes branch by four tokens at once into 2.44 children on average,
-the inverse of the chance that a pair at the threshold agrees on all four, which
-keeps the chance for pairs in large nodes.
+more.  Deeper nodes branch by four tokens at once into four children.  A pair at
+the threshold shares 1.64 of them on average, so however often its nodes branch,
+some shared node is left in one of the trees with probability above 0.9999.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,10 @@ from slackline.session import cut_lineage, scratch_path
 TREES = 24
 FIRST_DEPTH = 4
 TOKENS = TREES * FIRST_DEPTH
+CHILDREN = 4
 FEW_OUTSIDERS = 8
+BLOCK_SHINGLES = 1 << 16  # in one block of a node, about
+NODE_BLOCKS = 16  # nodes of more blocks branch
 SIMILAR_PERCENT = 80
 
 
@@ -166,17 +169,73 @@ def first_nodes(sets: DataFrame) -> DataFrame:
 
 
 def next_nodes(members: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Branch the members of nodes by ``FIRST_DEPTH`` tokens that their path selects, two or three times."""
+    """Branch the members of nodes into ``CHILDREN`` nodes each, by ``FIRST_DEPTH`` tokens that their path selects."""
 
     def child(salt: int) -> Column:
         places = [F.pmod(F.xxhash64("path", F.lit(salt), F.lit(k)), F.lit(TOKENS)) + 1 for k in range(FIRST_DEPTH)]
         return F.xxhash64("path", F.lit(salt), *[F.element_at("tokens", p.cast("int")) for p in places])
 
-    thrice = F.pmod(F.xxhash64("path", F.lit(3)), F.lit(100)) < 44
-    children = F.when(thrice, F.array(*map(child, range(3)))).otherwise(F.array(*map(child, range(2))))
+    children = F.array(*map(child, range(CHILDREN)))
     return members.join(tokens, "set_key").select(F.explode(children).alias("path"), "set_key", "n_shingles")
 
 
+def similar_rows(
+    sets: list[np.ndarray], rows: np.ndarray, others: np.ndarray, percent: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of ``rows``, those of ``others`` whose sets share at least ``percent`` of the union with its set."""
+    if not len(rows) or not len(others):
+        return
+    sizes = np.array([len(s) for s in sets])
+    shingles, codes = np.unique(np.concatenate([sets[k] for k in others]), return_inverse=True)
+    holders = np.repeat(np.arange(len(others)), sizes[others])[np.argsort(codes, kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(codes))])
+    for row in rows:
+        at = np.minimum(np.searchsorted(shingles, sets[row]), len(shingles) - 1)
+        at = at[shingles[at] == sets[row]]
+        n = starts[at + 1] - starts[at]
+        places = np.repeat(starts[at] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        both = np.bincount(holders[places], minlength=len(others))
+        yield row, others[100 * both >= percent * (sizes[row] + sizes[others] - both)]
+
+
+def node_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar members of each node, found by comparing its blocks with each other.
+
+    Members of one known component are not compared.
+    """
+    blocks = F.ceil(F.col("shingles") / BLOCK_SHINGLES)
+    block = F.pmod(F.xxhash64("set_key", F.lit(1)), blocks)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    dealt = (
+        members.select("path", "set_key", "root", (F.col("root") == F.col("main")).alias("inside"), block.alias("block"), other.alias("other"))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .join(sets.select("set_key", F.col("shingles").alias("own")), "set_key")
+        .select("path", "low", "high", "block", "set_key", "root", "inside", "own")
+    )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["own"]]
+        group = rows["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        inside = rows["inside"].to_numpy()
+        first = rows["block"].to_numpy() == rows["low"].to_numpy()
+        one = rows["low"][0].as_py() == rows["high"][0].as_py()
+        left, right = first, first if one else ~first
+        found = similar_rows(sets, np.flatnonzero(left & ~inside), np.flatnonzero(right), percent)
+        if not one:
+            found = chain(found, similar_rows(sets, np.flatnonzero(right & ~inside), np.flatnonzero(left & inside), percent))
+        links = []
+        for row, near in found:
+            for k in near[group[near] != group[row]]:
+                if group[k] != group[row]:
+                    links.append((row, k))
+                    group[group == group[k]] = group[row]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({name: rows["set_key"].take(pa.array(ends[:, k])) for k, name in enumerate("ab")})
+
+    return dealt.groupBy("path", "low", "high").applyInArrow(compare, "a binary, b binary")
+
+
 def _pair(x: str, y: str) -> list[Column]:
     names = {"set_key": "ab", "n_shingles": "nm"}
     return [F.col(f"{side}.{c}").alias(n[k]) for c, n in names.items() for k, side in enumerate((x, y))]
@@ -204,13 +263,14 @@ def _outsider_pairs(members: DataFrame) -> DataFrame:
 
 def _mixed_nodes(members: DataFrame, common_pivot: bool) -> DataFrame:
     """Members of nodes with several components, and of each node its largest one (``main``), the
-    members outside it (``outsiders``) and a ``pivot``."""
+    number of members outside it (``outsiders``), of ``shingles`` in all its sets, and a ``pivot``."""
     order = F.lit(0).cast("long") if common_pivot else F.xxhash64("path", "set_key")
     own = F.struct(order.alias("order"), "set_key", "n_shingles", "root")
-    parts = members.groupBy("path", "root").agg(F.count("*").alias("size"), F.min(own).alias("pivot"))
+    parts = members.groupBy("path", "root").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"), F.min(own).alias("pivot"))
     nodes = parts.groupBy("path").agg(
         (F.sum("size") - F.max("size")).alias("outsiders"),
         F.max_by("root", F.struct("size", "root")).alias("main"),
+        F.sum("shingles").alias("shingles"),
         F.min("pivot").alias("pivot"),
     )
     return members.join(nodes.where("outsiders > 0"), "path")
@@ -246,20 +306,24 @@ def link_sets(sets: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
             pairs = often.groupBy("a").agg(best.alias("x")).select("a", "x.*")
         else:
             few = F.col("outsiders") <= FEW_OUTSIDERS
-            pairs = _outsider_pairs(mixed.where(few)).union(_with_pivot(mixed.where(~few))).distinct()
+            large = ~few & (F.col("shingles") > NODE_BLOCKS * BLOCK_SHINGLES)
+            pairs = _outsider_pairs(mixed.where(few)).union(_with_pivot(mixed.where(large))).distinct()
         able = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
         pairs = pairs.where(able).select("a", "b")
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = cut_lineage(pairs)
         tried = pairs if tried is None else tried.union(pairs)
-        found = cut_lineage(confirm(pairs, full, percent))
+        found = confirm(pairs, full, percent)
+        if depth:
+            found = found.union(node_links(mixed.where(~few & ~large), full, percent))
+        found = cut_lineage(found)
         if not found.isEmpty():
             edges = found if edges is None else edges.union(found)
             roots = connected(edges)
             edges = roots.select(F.col("id").alias("a"), F.col("root").alias("b"))
         if depth:
-            nodes = next_nodes(mixed.where(~few).select("path", "set_key", "n_shingles"), sets.select("set_key", "tokens"))
+            nodes = next_nodes(mixed.where(large).select("path", "set_key", "n_shingles"), sets.select("set_key", "tokens"))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = SIMILAR_PERCENT) -> DataFrame:

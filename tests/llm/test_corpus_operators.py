@@ -103,6 +103,24 @@ def test_near_duplicates_equal_an_exact_join(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_pairs_at_the_threshold_are_linked_inside_a_dense_group(spark):
+    """2,000 texts share 0.76 to 0.795 of their words with each other and 0.80 to 0.85 with one partner each."""
+    texts = []
+    for k in range(2000):
+        own, pair = 30 - k // 2 % 8, 1 + k // 2 % 8 * 2
+        texts.append(" ".join([*(f"all{j}" for j in range(240)), *(f"pair{k // 2}x{j}" for j in range(pair)), *(f"own{k}x{j}" for j in range(own))]))
+    sets = [set(t.split()) for t in texts]
+    words = {w: j for j, w in enumerate(sorted(set().union(*sets)))}
+    held = np.zeros((len(texts), len(words)), np.float32)
+    for k, s in enumerate(sets):
+        held[k, [words[w] for w in s]] = 1
+    both, sizes = held @ held.T, held.sum(1)
+    near = 100 * both >= 80 * (sizes[:, None] + sizes - both)
+    assert (near.sum(1) == 2).all()  # itself and its partner
+    rows = near_duplicates.near_duplicate_groups(table(spark, texts), width=1).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(near.argmax(1)))
+
+
 def test_quality_model_and_rules_tell_junk_from_prose(spark):
     good, junk = [prose(k, 150) for k in range(80)], [prose(k, 150).replace(" ", "!!! ").upper() for k in range(80)]
     docs = table(spark, [*good, *junk, None, ""])
