@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from slackline.llm.text import by_bytes, documents, hash_words, keyed_text, split_words
 
-#: 1 keeps a word, 0 ignores it.
-MASKS = ("11111111", "1101100110111", "1110010110011", "101110001011101")
+#: 1 keeps a word, 0 ignores it.  One changed word in a passage of ``MIN_WORDS`` leaves a seed whole, wherever it is.
+MASKS = ("11111111", "1101100110111", "1110010110011", "101110001011101", "1110110011011")
 FILTER_BITS = 24  # the bit table has 2**FILTER_BITS bits (2 MB)
 MIN_WORDS = 13  # an overlap this long counts; shorter benchmark items must match as a whole
 MIN_PERCENT = 80  # of an overlap's words must agree
@@ -127,12 +127,13 @@ def candidate_seeds(docs: DataFrame, table: np.ndarray, around: int) -> DataFram
     return rows.mapInArrow(scan, f"seed long, doc_id {kind}, doc_place long, lead long, near_words binary")
 
 
-def best_overlap(same: np.ndarray) -> tuple[int, int]:
-    """Start and end of the run with the highest score: 1 for an equal word, -4 for a changed one."""
-    total = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
-    low = np.minimum.accumulate(total)
-    end = int((total - low).argmax())
-    return int(total[: end + 1].argmin()), end
+def longest_overlap(same: np.ndarray) -> tuple[int, int]:
+    """Start and end of the longest run in which ``MIN_PERCENT`` percent of the words agree."""
+    total = np.concatenate([[0], np.cumsum(np.where(same, 100 - MIN_PERCENT, -MIN_PERCENT))])
+    # a run has enough equal words if the total is no lower at its end than at its start
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)
+    end = int((np.arange(len(total)) - starts).argmax())
+    return int(starts[end]), end
 
 
 def find_overlaps(docs: DataFrame, items: DataFrame, key: str = "item_id", around: int = 512) -> DataFrame:
@@ -158,8 +159,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, key: str = "item_id", aroun
                 back = min(lead, place)
                 size = min(len(near) - lead, len(item) - place) + back
                 same = near[lead - back : lead - back + size] == item[place - back : place - back + size]
-                a, b = best_overlap(same)
-                if b - a >= min(MIN_WORDS, len(item)) and 100 * int(same[a:b].sum()) >= MIN_PERCENT * (b - a):
+                a, b = longest_overlap(same)
+                if b - a >= min(MIN_WORDS, len(item)):
                     keep.append(k)
                     starts.append(doc_place - back + a)
                     places.append(place - back + a)

@@ -158,6 +158,28 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert decontamination.drop_contaminated(table(spark, texts), bench).count() == len(texts) - 2
 
 
+def test_short_benchmark_items_are_found_with_any_word_changed(spark):
+    items = [prose(1100 + k, n) for k, n in enumerate((13, 16, 20))]
+    texts, want = [], set()
+    for number, item in enumerate(items):
+        words = item.split()
+        for k in range(len(words)):
+            want.add((len(texts), number))
+            texts.append(" ".join([prose(1200 + k, 30), *words[:k], "changed", *words[k + 1 :], prose(1300 + k, 30)]))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_overlaps(table(spark, texts), bench).collect()} == want
+
+
+def test_longest_overlap_equals_all_runs_tried():
+    rng = np.random.default_rng(5)
+    for n in (0, 1, 5, 16, 40):
+        for _ in range(50):
+            same = rng.random(n) < 0.75
+            runs = [b - a for a in range(n) for b in range(a + 1, n + 1) if 100 * same[a:b].sum() >= 80 * (b - a)]
+            a, b = decontamination.longest_overlap(same)
+            assert b - a == max(runs, default=0) and 100 * same[a:b].sum() >= 80 * (b - a)
+
+
 def test_word_level_encoding_equals_whole_texts(vocabulary):
     texts = [t or "" for t in ODD_TEXTS] + ["a.'s b) c). É.. x́. 9. .5", "  a  b ", "\n\n a b\t c", "it's 'll 123 <|endoftext|> x", "a  b"]
     for name, spaces in (("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)):
