@@ -35,8 +35,16 @@ from slackline.session import scratch_path
 SAMPLE = 24
 MIN_PAGES = 6  # a text must be the same on so many different pages to belong to the template
 
+# A head ends at its end tag or at the body.  One with neither stays, as its texts are hidden elsewhere.
+_HEAD = re.compile(
+    r"<head\b[^>]*+>(?>[^<]++|<!--.*?-->|<(script|style|noscript|template|title)\b[^>]*+>.*?</\1\s*>|<)*?(?:</head\s*>|(?=<body\b))",
+    re.S | re.I,
+)
+# Only comments, scripts and styles without an end reach to the end of the page; of others the tag alone is hidden.
 _HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|select|textarea|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(noscript|template|title|svg|iframe|textarea)\b[^>]*+>(?:.*?</\2\s*>)?"
+    r"|<(select|button)\b[^>]*+>(?:(?:[^<]++|<(?!/?\3\b))*+</\3\s*>)?"
     r"|<[!?][^>]*+>",
     re.S | re.I,
 )
@@ -62,7 +70,7 @@ def page_tokens(page: str) -> list[Token]:
     Inline tags without names are left out, so that a text is a whole block's.
     """
     found, at = [], 0
-    page = _HIDDEN.sub(" ", page)
+    page = _HIDDEN.sub(" ", _HEAD.sub(" ", page, count=1))
     for m in _TAG.finditer(page):
         if m.start() > at:
             found.append(("", page[at : m.start()]))

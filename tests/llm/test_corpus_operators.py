@@ -229,6 +229,21 @@ def test_page_text_keeps_the_article_only(spark):
     assert (got[10].text, got[11].text, got[12].text) == ("", "a < b", "x y") and got[3].n_chars == len(got[3].text)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<head><title>t</title><body><p>One</p><p>two</p>",
+        "<head><title>t</title><meta charset=utf-8><p>One</p><p>two</p>",
+        "<head><script>x = '<body>'</script><title>t</title></head><body><p>One</p><p>two</p>",
+        "<body><svg class=share><p>One</p><p>two</p>",
+        "<body><button class=share><p>One</p><button>b</button><select><p>two</p><select><option>c</select>",
+        "<body><p>One</p><p>two</p><script>var x = '<p>no</p>'",
+    ],
+)
+def test_elements_without_an_end_tag_hide_no_text(page):
+    assert page_text.main_text(page) == "One two"
+
+
 def test_repeated_strings_are_removed_as_brute_force_does(spark):
     shared = prose(50, 70)
     texts = [*ODD_TEXTS, f"{prose(51, 40)} {shared} end", f"start {shared}", shared[:199], prose(52, 60), prose(53, 50), prose(53, 50), None]
