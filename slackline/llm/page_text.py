@@ -194,7 +194,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and its template's ``fixed`` texts, from a hashed sample of different pages of each host."""
     spark = pages.sparkSession
     path = scratch_path(spark, "host-sizes")
-    pages.groupBy("host").count().write.parquet(path)
+    pages.groupBy("host").agg(F.count_distinct(F.xxhash64("html")).alias("count")).write.parquet(path)
     share = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) * F.col("count") < SAMPLE * (1 << 30)
     sample = pages.join(spark.read.parquet(path), "host").where(share).select("host", "html")
 

@@ -229,6 +229,12 @@ def test_page_text_keeps_the_article_only(spark):
     assert (got[10].text, got[11].text, got[12].text) == ("", "a < b", "x y") and got[3].n_chars == len(got[3].text)
 
 
+def test_copies_of_one_page_do_not_hide_the_template(spark):
+    pages = [f"<h1>Text {k}</h1><p>Read our magazine</p>" for k in range(10)] + ["<h1>Copy</h1>"] * 3000
+    rows = spark.createDataFrame([(k, "http://a.example.com/x", p) for k, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.text for r in page_text.extract_pages(rows).collect()} == {"Copy", *(f"Text {k}" for k in range(10))}
+
+
 @pytest.mark.parametrize(
     "page",
     [
