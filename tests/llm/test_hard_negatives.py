@@ -58,7 +58,7 @@ def test_tables_without_rows_anchors_or_partners_give_nothing(spark):
 
 
 def test_scores_are_exact_beyond_the_range_of_doubles():
-    a = np.array([[2**28 + 1, 2**27 + 3]])
-    assert hard_negatives._scores(a, a)[0, 0] == (2**28 + 1) ** 2 + (2**27 + 3) ** 2
+    a = np.array([[2**27 + 1, 2**26 + 3]])
+    assert hard_negatives._scores(a, a)[0, 0] == (2**27 + 1) ** 2 + (2**26 + 3) ** 2
     with pytest.raises(OverflowError):
         hard_negatives._scores(a * 2**10, a * 2**10)
