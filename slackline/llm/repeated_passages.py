@@ -34,8 +34,8 @@ from slackline.session import cut_lineage, scratch_path
 WIDTH = 35
 ROUNDS = 2
 RUN_WORDS = 2  # longest run of equal words that becomes one symbol
-SYMBOL_WORDS = 4  # longest symbol
-LOST = RUN_WORDS + ROUNDS * (SYMBOL_WORDS - 1)
+SYMBOL_WORDS = 2**ROUNDS  # longest symbol, as pairs join symbols of 1 word at most, then of 2, and so on
+LOST = RUN_WORDS + SYMBOL_WORDS - 1
 BLOCK_BYTES = 1 << 20
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64((1 << 32) - 1)
@@ -71,7 +71,7 @@ def symbols(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
     for k in range(ROUNDS):
         size = np.diff(np.append(at, len(words)))
         left = mix(name + np.uint64(k + 1)) >> np.uint64(63) == 1
-        pair = left[:-1] & ~left[1:] & ~first[at[1:]] & (size[:-1] + size[1:] <= SYMBOL_WORDS)
+        pair = left[:-1] & ~left[1:] & ~first[at[1:]] & (np.maximum(size[:-1], size[1:]) <= 2**k)
         name = np.concatenate([np.where(pair, _join(name[:-1], name[1:]), name[:-1]), name[-1:]])
         stays = np.concatenate([[True], ~pair])
         at, name = at[stays], name[stays]
@@ -158,7 +158,7 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Every row's ``doc_id``, ``kept`` text, ``n_words`` and ``n_removed`` words.
 
-    A word goes if it lies in ``width`` consecutive words (20 at least) that also
+    A word goes if it lies in ``width`` consecutive words (14 at least) that also
     start anywhere else, in the same document or another; windows are judged on
     the input, not on what is left.  Kept words are joined by single spaces.  A
     null text has no words.  Repeated rows are copies like any others, and other

@@ -50,7 +50,7 @@ def odd_texts() -> list[str | None]:
     return [*texts, texts[-1], " ".join(base), " ".join(base)]
 
 
-@pytest.mark.parametrize("width", [35, 20, 64])
+@pytest.mark.parametrize("width", [35, 14, 64])
 def test_removed_words_equal_those_of_a_plain_count(spark, width):
     texts = odd_texts()
     rows = [(k, t, "clash", "clash", 0) for k, t in enumerate(texts)]
@@ -83,4 +83,4 @@ def test_equal_windows_are_cut_into_equal_symbols():
 
 def test_too_narrow_windows_are_refused(spark):
     with pytest.raises(ValueError):
-        remove_repeated_passages(spark.createDataFrame([], SCHEMA), 19)
+        remove_repeated_passages(spark.createDataFrame([], SCHEMA), 13)
