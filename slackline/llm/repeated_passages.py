@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from slackline.llm.repeated_text import sliding
 from slackline.llm.text import by_bytes, documents, hash_words, keyed_text, mix, split_words
-from slackline.session import cut_lineage, scratch_path
+from slackline.session import scratch_path
 
 WIDTH = 35
 ROUNDS = 2
@@ -137,20 +137,25 @@ def name_windows(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(scan, "symbol long, window long, row_key long, place int")
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as Parquet in the shared folder, where they take less room than in a checkpoint."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     """Runs of windows that occur more than once, as ``row_key``, ``place`` and ``size``."""
-    spark, path = texts.sparkSession, scratch_path(texts.sparkSession, "passage-bundles")
-    find_bundles(texts, width).write.parquet(path)
-    found = spark.read.parquet(path)
+    found = _stored(find_bundles(texts, width), "passage-bundles")
     kinds = found.groupBy("symbol").agg(F.count("*").alias("n"), (F.min("windows") < F.max("windows")).alias("mixed"))
-    shared = cut_lineage(found.join(cut_lineage(kinds.where("n > 1").drop("n")), "symbol"))
+    shared = _stored(found.join(_stored(kinds.where("n > 1").drop("n"), "passage-symbols"), "symbol"), "shared-bundles")
     mixed = shared.where("mixed")
     one = F.min(F.struct("row_key", "place", "size")).alias("one")
-    kinds = cut_lineage(mixed.groupBy("symbol", "windows").agg(F.count("*").alias("n"), one))
+    kinds = _stored(mixed.groupBy("symbol", "windows").agg(F.count("*").alias("n"), one), "bundle-kinds")
     again = mixed.join(kinds.where("n > 1").select("symbol", "windows"), ["symbol", "windows"], "left_semi")
     compared = kinds.groupBy("one.row_key").agg(F.collect_list(F.struct("symbol", "one.place", "one.size")).alias("bundles"))
-    windows = cut_lineage(name_windows(texts.join(compared, "row_key").select("row_key", "text", "bundles"), width))
-    twice = cut_lineage(windows.groupBy("symbol", "window").count().where("count > 1").drop("count"))
+    windows = _stored(name_windows(texts.join(compared, "row_key").select("row_key", "text", "bundles"), width), "passage-windows")
+    twice = _stored(windows.groupBy("symbol", "window").count().where("count > 1").drop("count"), "repeated-windows")
     alone = windows.join(twice, ["symbol", "window"], "left_semi").select("row_key", "place", F.lit(1).alias("size"))
     return shared.where("not mixed").union(again).select("row_key", "place", "size").union(alone)
 
