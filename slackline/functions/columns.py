@@ -26,15 +26,18 @@ def norm_text(c: Column) -> Column:
     return F.lower(F.trim(c))
 
 
-def validation_flag(seed: int, *keys: str) -> Column:
-    """Deterministic ~20% validation flag from a hash of the row key.
+def validation_flag(seed: int, *keys: str, share: float = 0.2) -> Column:
+    """Deterministic validation flag for about ``share`` of the rows, from a hash of the row key.
 
     The first 8 hex digits of MD5('<seed>:<key1>:<key2>...') are compared with
-    0x33333333 (0.2 * 2^32).  Unlike ``randomSplit`` the result does not depend
-    on partitioning or row order, so reruns and other engines agree.
+    share * 2^32 (0x33333333 for a fifth).  Unlike ``randomSplit`` the result
+    does not depend on partitioning or row order, so reruns and other engines
+    agree.
     """
+    if not 0 <= share < 1:
+        raise ValueError(f"the validation share must be at least 0 and below 1, not {share}")
     text = F.concat_ws(":", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys])
-    return F.substring(F.md5(text), 1, 8) < F.lit("33333333")
+    return F.substring(F.md5(text), 1, 8) < F.lit(f"{int(share * 2**32):08x}")
 
 
 def stand_in_prediction(slot1_delay: Column, succ_planned: Column) -> Column:

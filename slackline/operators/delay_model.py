@@ -8,9 +8,9 @@ stays one projection wide however large K is.
 
 Early stopping: MLlib's own validation stop has no patience, so the model is
 fitted with a round budget, the validation MAE after every round is read from
-``evaluateEachIteration``, and the kept model is refitted to the best round
-with the same seed (tree m of a fit does not depend on the budget).  Budgets
-grow geometrically, so a model that peaks early is never fitted to 500 rounds.
+``evaluateEachIteration``, and the trees up to the best round are kept (tree m
+of a fit does not depend on the budget).  Budgets grow geometrically, so a
+model that peaks early is never fitted to 500 rounds.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slackline.operators.profile import error_metrics, split_column
-from slackline.operators.wide import KEY
+from slackline.operators.profile import error_metrics, split_column, target_summary
+from slackline.operators.wide import KEY, max_slots
 
 LABEL = "succ_task_delay_days"
 PREDICTION = "pred_succ_task_delay_days"
@@ -43,7 +43,7 @@ class BoostSettings:
     row_sampling: float = 1.0
     feature_sampling: float = 0.8
     patience: int = 50
-    max_bins: int = 32
+    max_bins: int = 255
 
 
 # Model types by name.  "gbt" is the default (squared error, at least 20 rows
@@ -188,6 +188,16 @@ def best_round(curve: list[float], patience: int | None = None) -> int:
     return best
 
 
+def first_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The model as it was after its first ``rounds`` rounds."""
+    fitted, context = model._java_obj, SparkSession.getActiveSession().sparkContext
+    ml, array = context._jvm.org.apache.spark.ml.regression, context._gateway.new_array
+    trees, weights = array(ml.DecisionTreeRegressionModel, rounds), array(context._jvm.double, rounds)
+    for k in range(rounds):
+        trees[k], weights[k] = fitted.trees()[k], fitted.treeWeights()[k]
+    return GBTRegressionModel(ml.GBTRegressionModel(fitted.uid(), trees, weights, fitted.numFeatures()))
+
+
 def fit_with_early_stopping(
     train: DataFrame,
     val: DataFrame,
@@ -197,10 +207,13 @@ def fit_with_early_stopping(
 ) -> tuple[GBTRegressionModel, list[float]]:
     """Fit, keeping the round with the lowest validation MAE.
 
-    Returns the model refitted to the best round and the validation curve for
-    rounds 1..min(max_rounds, best + patience), the rounds a patience rule
-    would have fitted.
+    Returns the model up to the best round and the validation curve for rounds
+    1..min(max_rounds, best + patience), the rounds a patience rule would have
+    fitted.  Without validation rows nothing can stop the fit: all of
+    ``max_rounds`` are fitted and kept, and the curve is empty.
     """
+    if val.isEmpty():
+        return _regressor(settings, settings.max_rounds, seed).fit(train), []
     budget = min(settings.max_rounds, first_budget or 4 * settings.patience)
     while True:
         model = _regressor(settings, budget, seed).fit(train)
@@ -211,9 +224,7 @@ def fit_with_early_stopping(
         budget = min(settings.max_rounds, budget * 2)
     stop = min(settings.max_rounds, best + settings.patience, len(curve))
     curve = curve[:stop]
-    if best != budget:
-        model = _regressor(settings, best, seed).fit(train)
-    return model, curve
+    return (model if best == budget else first_trees(model, best)), curve
 
 
 @dataclass
@@ -221,6 +232,7 @@ class TrainResult:
     model: DelayModel
     metrics: DataFrame
     curve: list[float]
+    target: DataFrame  # summary of the known delays that the model was fitted and validated on
 
 
 def train_delay_model(
@@ -229,26 +241,26 @@ def train_delay_model(
     seed: int = 42,
     slots: int | None = None,
     settings: BoostSettings | None = None,
+    validation: DataFrame | None = None,
+    validation_share: float = 0.2,
 ) -> TrainResult:
     """Fit the delay model on array-form training rows and score both splits.
 
-    The validation split is a key hash (about 20%, see ``split_column``), so it
-    does not depend on partitioning.  The split frames are persisted while the
+    ``validation`` gives the rows that early stopping watches; all of ``wide``
+    is then trained on.  Without it a key hash picks about ``validation_share``
+    of the rows (see ``split_column``), which does not depend on partitioning.
+    Rows without a known delay are left out.  The rows are persisted while the
     learner iterates over them.
     """
-    from slackline.operators.wide import max_slots
-
     mtype = resolve_model_type(model_type)
     settings = settings or MODEL_TYPES[mtype]
-    rows = labelled_rows(wide)
-    k = max_slots(wide) if slots is None else slots
+    if validation is None:
+        rows = wide.withColumn("split", split_column(seed, validation_share))
+    else:
+        rows = wide.withColumn("split", F.lit("train")).unionByName(validation.withColumn("split", F.lit("validation")))
+    k = max_slots(rows) if slots is None else slots
     names = feature_names(k)
-    data = rows.select(
-        *KEY,
-        F.col(LABEL).cast("double").alias(LABEL),
-        split_column(seed).alias("split"),
-        feature_vector(names).alias("features"),
-    )
+    data = labelled_rows(rows).select(*KEY, F.col(LABEL).cast("double").alias(LABEL), "split", feature_vector(names).alias("features"))
     # The learner makes several passes per tree; spread the rows over all
     # cores (a small table may arrive in one coalesced partition) and keep
     # them in memory while it iterates.
@@ -261,11 +273,11 @@ def train_delay_model(
         gbt, curve = fit_with_early_stopping(train, val, settings, seed)
         model = DelayModel(gbt, mtype, names, seed, gbt.getNumTrees, curve)
         scored = gbt.setFeaturesCol("features").setPredictionCol(PREDICTION).transform(data)
-        metrics = error_metrics(scored, LABEL, PREDICTION, ["split"]).orderBy("split")
-        metrics = _materialize(metrics)
+        metrics = _materialize(error_metrics(scored, LABEL, PREDICTION, ["split"]).orderBy("split"))
+        target = _materialize(target_summary(data))
     finally:
         data.unpersist()
-    return TrainResult(model, metrics, curve)
+    return TrainResult(model, metrics, curve, target)
 
 
 def _materialize(df: DataFrame) -> DataFrame:

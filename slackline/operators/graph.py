@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slackline.session import cut_lineage
+from slackline.session import cut_and_count, cut_lineage
 
 NODE_KEY = ["project_id", "task_id"]
 
@@ -101,24 +101,22 @@ def peel(nodes: DataFrame, edges: DataFrame, max_steps: int = 100_000) -> tuple[
     ``project_id, task_id, level`` for every acyclic node, ``cyclic`` the
     nodes on or downstream of a cycle, ``cyclic_edges`` the edges among them.
     """
-    e = cut_lineage(edges.select("project_id", "pred_task_id", "succ_task_id"))
+    e, size = cut_and_count(edges.select("project_id", "pred_task_id", "succ_task_id"))
     blocked = _successors(e)
     per_level = [nodes.join(blocked, NODE_KEY, "left_anti").withColumn("level", F.lit(0).cast("long"))]
-    size = e.count()
     step = 0
     while size > 0:
         step += 1
         if step > max_steps:
             raise DepthLimitError(f"graph deeper than {max_steps} levels")
         # Edges whose predecessor is still blocked survive this step.
-        e_next = cut_lineage(
+        e_next, next_size = cut_and_count(
             e.join(
                 blocked.select("project_id", F.col("task_id").alias("pred_task_id")),
                 ["project_id", "pred_task_id"],
                 "left_semi",
             )
         )
-        next_size = e_next.count()
         if next_size == size:
             # Nothing was peeled: every surviving task is on or below a cycle.
             return _union(per_level), blocked, e_next
@@ -148,18 +146,16 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _trim_to_cycle_reachers(edges: DataFrame, max_steps: int) -> DataFrame:
     """Drop edges into tasks that reach no cycle (peeling from the sinks)."""
-    e = edges
-    size = e.count()
+    e, size = cut_and_count(edges)
     for _ in range(max_steps):
         starts = _predecessors(e)
-        e_next = cut_lineage(
+        e_next, next_size = cut_and_count(
             e.join(
                 starts.select("project_id", F.col("task_id").alias("succ_task_id")),
                 ["project_id", "succ_task_id"],
                 "left_semi",
             )
         )
-        next_size = e_next.count()
         if next_size == size:
             return e_next
         e, size = e_next, next_size
@@ -217,17 +213,14 @@ def _reach_root_within_colour(lab: DataFrame, edges: DataFrame, max_steps: int)
         .select("project_id", "pred_task_id", "succ_task_id")
     )
     coloured = cut_lineage(coloured)
-    member = cut_lineage(lab.where(F.col("task_id") == F.col("label.id")).select(*NODE_KEY))
-    size = member.count()
+    member, size = cut_and_count(lab.where(F.col("task_id") == F.col("label.id")).select(*NODE_KEY))
     for _ in range(max_steps):
         back = coloured.join(
             member.select("project_id", F.col("task_id").alias("succ_task_id")),
             ["project_id", "succ_task_id"],
             "left_semi",
         ).select("project_id", F.col("pred_task_id").alias("task_id"))
-        new = cut_lineage(member.unionByName(back).distinct())
-        new_size = new.count()
-        member = new
+        member, new_size = cut_and_count(member.unionByName(back).distinct())
         if new_size == size:
             return member
         size = new_size
@@ -240,10 +233,10 @@ def on_cycle_tasks(cyclic_edges: DataFrame, max_steps: int = 100_000) -> DataFra
     self_loops = cyclic_edges.where(F.col("pred_task_id") == F.col("succ_task_id")).select(
         "project_id", F.col("pred_task_id").alias("task_id")
     )
-    e = _trim_to_cycle_reachers(cut_lineage(cyclic_edges), max_steps)
-    nodes = cut_lineage(_successors(e).unionByName(_predecessors(e)).distinct())
+    e = _trim_to_cycle_reachers(cyclic_edges, max_steps)
+    nodes, left = cut_and_count(_successors(e).unionByName(_predecessors(e)).distinct())
     found = []
-    while nodes.limit(1).count() > 0:
+    while left:
         lab = _min_ancestor_labels(nodes, e, max_steps)
         members = _reach_root_within_colour(lab, e, max_steps)
         comp = members.join(lab, NODE_KEY).select(*NODE_KEY, "label")
@@ -251,7 +244,7 @@ def on_cycle_tasks(cyclic_edges: DataFrame, max_steps: int = 100_000) -> DataFra
         found.append(
             comp.join(sizes, ["project_id", "label"]).where(F.col("n") > 1).select(*NODE_KEY)
         )
-        nodes = cut_lineage(nodes.join(members, NODE_KEY, "left_anti"))
+        nodes, left = cut_and_count(nodes.join(members, NODE_KEY, "left_anti"))
         e = cut_lineage(
             e.join(members.select("project_id", F.col("task_id").alias("pred_task_id")), ["project_id", "pred_task_id"], "left_anti")
             .join(members.select("project_id", F.col("task_id").alias("succ_task_id")), ["project_id", "succ_task_id"], "left_anti")

@@ -201,9 +201,9 @@ def error_metrics(df: DataFrame, y: str, p: str, group: list[str]) -> DataFrame:
     return g.select(*group, F.col("rows").cast("long"), "mae", "rmse", r2.alias("r2"))
 
 
-def split_column(seed: int = 42) -> Column:
-    """'validation' for about 20% of wide rows by key hash, else 'train'."""
-    return F.when(validation_flag(seed, *KEY), F.lit("validation")).otherwise(F.lit("train"))
+def split_column(seed: int = 42, share: float = 0.2) -> Column:
+    """'validation' for about ``share`` of the wide rows by key hash, else 'train'."""
+    return F.when(validation_flag(seed, *KEY, share=share), F.lit("validation")).otherwise(F.lit("train"))
 
 
 def regression_metrics(wide: DataFrame, prediction: str | None = None, seed: int = 42) -> DataFrame:

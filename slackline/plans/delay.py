@@ -8,6 +8,7 @@ and return the reports that go with them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,8 +153,8 @@ _FITTED: dict[tuple[str, str], dm.TrainResult] = {}
 def model_path(spark: SparkSession, data_dir: str, model_type: str = "gbt") -> str:
     """Where the delay model fitted on a data folder's history is kept."""
     mtype = dm.resolve_model_type(model_type)
-    key = inputs.fingerprint(data_dir, ["dependencies", "tasks"])
-    return work_path(spark, "models", f"delay-{mtype}-{key}")
+    key = inputs.fingerprint(spark, data_dir, ["dependencies", "tasks"])
+    return work_path(spark, "models", f"delay-model-{mtype}-{key}")
 
 
 def train_job(
@@ -162,28 +163,40 @@ def train_job(
     output_path: str,
     model_type: str = "gbt",
     seed: int = 42,
+    validation: DataFrame | None = None,
+    validation_share: float = 0.2,
+    slots: int | None = None,
 ) -> dm.TrainResult:
-    """Fit on labelled training rows, save the model and its split metrics."""
-    result = dm.train_delay_model(training_rows, model_type=model_type, seed=seed)
+    """Fit on labelled training rows; save the model, its split metrics and the target summary.
+
+    See ``delay_model.train_delay_model`` for the ways to choose validation rows.
+    """
+    result = dm.train_delay_model(
+        training_rows, model_type, seed, slots, validation=validation, validation_share=validation_share
+    )
     result.model.save(output_path)
     result.metrics.coalesce(1).write.mode("overwrite").parquet(f"{output_path}/metrics")
+    result.target.coalesce(1).write.mode("overwrite").parquet(f"{output_path}/target_summary")
     return result
 
 
+def kept_model(spark: SparkSession, path: str, fit: Callable[[], dm.TrainResult]) -> dm.TrainResult:
+    """The model saved at ``path``: from memory, from disk, or made by ``fit``, which saves it there."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _FITTED:
+        if inputs.exists(spark, f"{path}/metadata"):
+            model = dm.DelayModel.load(path)
+            reports = [spark.read.parquet(f"{path}/{name}") for name in ("metrics", "target_summary")]
+            _FITTED[key] = dm.TrainResult(model, reports[0], model.curve, reports[1])
+        else:
+            _FITTED[key] = fit()
+    return _FITTED[key]
+
+
 def fitted_delay_model(spark: SparkSession, data_dir: str, model_type: str = "gbt") -> dm.TrainResult:
-    """The delay model for a data folder: from memory, from disk, or freshly fitted."""
+    """The delay model for a data folder's history, fitted once and then reused."""
     path = model_path(spark, data_dir, model_type)
-    key = (spark.sparkContext.applicationId, path)
-    if key in _FITTED:
-        return _FITTED[key]
-    if inputs.exists(spark, f"{path}/metadata"):
-        model = dm.DelayModel.load(path)
-        metrics = spark.read.parquet(f"{path}/metrics")
-        result = dm.TrainResult(model, metrics, model.curve)
-    else:
-        result = train_job(spark, training_table(spark, data_dir), path, model_type)
-    _FITTED[key] = result
-    return result
+    return kept_model(spark, path, lambda: train_job(spark, training_table(spark, data_dir), path, model_type))
 
 
 def train_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:

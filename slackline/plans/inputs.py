@@ -9,10 +9,10 @@ A data folder holds one Parquet table per name: ``projects``, ``tasks`` and
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slackline.sources.tables import read_table, table_path
 
@@ -45,20 +45,19 @@ def task_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "task_reports")
 
 
-def fingerprint(data_dir: str, names: list[str]) -> str:
-    """A short digest of the input tables' locations, sizes and change times.
+def fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A short digest of the input tables' locations, file sizes and change times.
 
-    Used to reuse a saved model only for the very inputs it was fitted on.
+    Used to reuse a saved model or graph only for the very inputs it was made
+    from.  Spark lists the files, so any store that it reads will do; their
+    contents are not read.
     """
     h = hashlib.sha1()
     for name in names:
         path = table_path(data_dir, name)
-        h.update(path.encode())
-        if os.path.exists(path):
-            for root, _, files in sorted(os.walk(path)) if os.path.isdir(path) else [("", [], [path])]:
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    h.update(f"{f}:{st.st_size}:{st.st_mtime_ns}".encode())
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        each = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+        h.update(f"{path}:{files.agg(F.count(F.lit(1)), F.sum(each)).first()}".encode())
     return h.hexdigest()[:16]
 
 

@@ -57,7 +57,7 @@ _GRAPHS: dict[tuple[str, str, str], SideGraph] = {}
 
 def _cached_graph(spark: SparkSession, data_dir: str, side: str) -> SideGraph:
     names = ["task_inputs", "dependency_inputs"] if side == "scoring" else ["tasks", "dependencies"]
-    key = (spark.sparkContext.applicationId, side, f"{data_dir}:{inputs.fingerprint(data_dir, names)}")
+    key = (spark.sparkContext.applicationId, side, f"{data_dir}:{inputs.fingerprint(spark, data_dir, names)}")
     if key not in _GRAPHS:
         if side == "scoring":
             tasks, edges = inputs.scoring_tasks(spark, data_dir), inputs.scoring_edges(spark, data_dir)
