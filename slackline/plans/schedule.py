@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slackline.functions.columns import floor_one
-from slackline.operators import graph, schedule
+from slackline.operators import graph, origins, schedule
 from slackline.plans import inputs
 from slackline.session import checkpoint_root, cut_lineage
 from slackline.sources.tables import write_table
@@ -157,6 +157,16 @@ def project_graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delay_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every late history task with the task where its delay began and the causes between.
+
+    Tasks on or downstream of a cycle are left out.
+    """
+    g = history_graph(spark, data_dir)
+    delays = inputs.history_tasks(spark, data_dir).groupBy("project_id", "task_id").agg(F.max("task_delay_days").alias("delay_days"))
+    return origins.delay_origins(delays.join(g.levels, ["project_id", "task_id"], "left_semi"), g.kept_edges)
+
+
 # ------------------------------------------------------------ finish times
 def duration_estimates_frame(task_inputs: DataFrame, spread: float | None = None) -> DataFrame:
     """Duration max(1, planned + delay) and spread max(1, 0.2|delay| + 0.1 planned).

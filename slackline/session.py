@@ -86,8 +86,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def cut_and_count(df: DataFrame) -> tuple[DataFrame, int]:
-    """``cut_lineage`` with the number of rows, counted while they are written."""
+def cut_and_count(df: DataFrame, which: str = "true") -> tuple[DataFrame, int]:
+    """``cut_lineage`` with the number of rows (those for which ``which`` holds), counted while they are written."""
     seen = Observation()
-    out = cut_lineage(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    out = cut_lineage(df.observe(seen, F.count_if(F.expr(which)).alias("rows")))
     return out, seen.get["rows"]
