@@ -92,14 +92,24 @@ def feature_expression(name: str) -> Column:
 
 
 def feature_vector(names: list[str], available: list[str] | None = None) -> Column:
-    """Dense feature vector in the stored order; absent or null values are 0."""
-    cols = []
-    for n in names:
-        if available is not None and n == "succ_task_planned_days" and n not in available:
-            cols.append(F.lit(0.0))
-        else:
-            cols.append(F.coalesce(feature_expression(n).cast("double"), F.lit(0.0)))
-    return array_to_vector(F.array(*cols))
+    """Dense feature vector in the order of ``feature_names``; absent or null values are 0.
+
+    Slots are read by position from the predecessor list, so the expression has
+    the same size for any number of them.
+    """
+    k = len(names) // 2
+    if names != feature_names(k):
+        raise ValueError("the features are not those of a delay model, in their order")
+
+    def slots(field: str) -> Column:
+        if not k:
+            return F.array().cast("array<double>")
+        value = lambda i: F.get(F.col("predecessors"), i).getField(field).cast("double")
+        return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.coalesce(value(i), F.lit(0.0)))
+
+    known = available is None or "succ_task_planned_days" in available
+    planned = F.coalesce(F.col("succ_task_planned_days").cast("double"), F.lit(0.0)) if known else F.lit(0.0)
+    return array_to_vector(F.concat(slots("pred_task_delay_days"), F.array(planned), slots("pred_task_planned_days")))
 
 
 @dataclass

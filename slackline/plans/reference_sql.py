@@ -337,6 +337,33 @@ SELECT crew, month, CAST(count(*) AS BIGINT) AS reports, CAST(sum(copies - 1) AS
        avg(CASE WHEN us > 86400000000 THEN 1.0 ELSE 0.0 END) AS late_share
 FROM l GROUP BY crew, month"""
 
+CREW_REPORT_BACKLOG = """
+WITH r AS (SELECT DISTINCT ON (report_id) report_id, project_id, task_id, CAST(reported_at AS DATE) AS made,
+                  CAST(received_at AS DATE) AS day FROM task_reports),
+k AS (SELECT project_id, task_id, lower(trim(crew_name)) AS crew FROM tasks
+      UNION ALL SELECT project_id, task_id, lower(trim(crew_name)) AS crew FROM task_inputs),
+c AS (SELECT project_id, task_id, min(crew) AS crew FROM k GROUP BY project_id, task_id)
+SELECT crew, day, count(*) AS received, count(*) FILTER (WHERE made < day) AS made_earlier
+FROM r LEFT JOIN c USING (project_id, task_id) GROUP BY crew, day"""
+
+DELAY_ORIGINS = """
+WITH RECURSIVE n AS (SELECT DISTINCT project_id, task_id FROM tasks WHERE task_id IS NOT NULL),
+e AS (SELECT DISTINCT d.project_id AS p, pred_task_id AS a, succ_task_id AS b FROM dependencies d
+      JOIN n x ON x.project_id = d.project_id AND x.task_id = pred_task_id
+      JOIN n y ON y.project_id = d.project_id AND y.task_id = succ_task_id),
+-- all pairs joined by a walk; a task that reaches itself is on a cycle
+reach AS (SELECT p, a AS root, b AS t FROM e UNION SELECT r.p, r.root, e.b FROM reach r JOIN e ON e.p = r.p AND e.a = r.t),
+cyc AS (SELECT p, root AS t FROM reach WHERE root = t UNION SELECT r.p, r.t FROM reach r JOIN reach c ON c.p = r.p AND c.root = c.t AND c.t = r.root),
+d AS (SELECT project_id AS p, task_id AS t, max(CASE WHEN isnan(task_delay_days) THEN NULL ELSE task_delay_days END) AS delay
+      FROM tasks GROUP BY ALL),
+l AS (SELECT * FROM d WHERE delay > 0 AND (p, t) NOT IN (SELECT p, t FROM cyc)),
+c AS (SELECT l.p, l.t, l.delay, (SELECT x.t FROM e JOIN l x ON x.p = e.p AND x.t = e.a WHERE e.p = l.p AND e.b = l.t
+      ORDER BY x.delay DESC, x.t LIMIT 1) AS cause FROM l),
+o AS (SELECT p, t, delay, t AS origin, delay AS origin_delay, 0 AS hops FROM c WHERE cause IS NULL
+      UNION ALL SELECT c.p, c.t, c.delay, o.origin, o.origin_delay, o.hops + 1 FROM c JOIN o ON o.p = c.p AND o.t = c.cause)
+SELECT p AS project_id, t AS task_id, delay AS delay_days, origin AS origin_task_id, origin_delay AS origin_delay_days,
+       CAST(hops AS BIGINT) AS hops FROM o"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "training_table": TRAINING_TABLE,
@@ -365,4 +392,6 @@ REFERENCE_SQL: dict[str, str] = {
     "orphan_rows": ORPHAN_ROWS,
     "predecessor_rank": PREDECESSOR_RANK,
     "report_latency_profile": REPORT_LATENCY_PROFILE,
+    "crew_report_backlog": CREW_REPORT_BACKLOG,
+    "delay_origins": DELAY_ORIGINS,
 }

@@ -95,6 +95,12 @@ def test_forest_beats_the_mean(spark):
     out = fm.forecast(result.model, inputs.scoring_tasks(spark, d))
     keys = inputs.scoring_tasks(spark, d).select("project_id", "task_id").distinct().count()
     assert out.count() == keys and out.where("pred_task_delay_days IS NULL").count() == 0
+    ranks = fm.feature_importance(result.model).collect()
+    assert [r.importance for r in sorted(ranks, key=lambda r: r["rank"])] == sorted((r.importance for r in ranks), reverse=True)
+    assert {r.feature for r in ranks} == set(fm.FEATURES) and sum(r.importance for r in ranks) == pytest.approx(1)
+    path = tempfile.mkdtemp(prefix="forest-")
+    result.model.save(path)
+    assert fm.feature_importance(fm.ForestModel.load(path)).collect() == ranks
 
 
 def test_patience_stops_at_a_long_plateau():

@@ -36,6 +36,8 @@ QUERIES = {
     "orphan_rows": quality.orphan_rows,
     "predecessor_rank": delay.predecessor_rank,
     "report_latency_profile": quality.report_latency_profile,
+    "crew_report_backlog": quality.crew_report_backlog,
+    "delay_origins": schedule.delay_origins,
 }
 
 
