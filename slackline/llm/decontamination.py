@@ -27,6 +27,8 @@ from slackline.llm.text import by_bytes, documents, hash_words, keyed_text, spli
 MASKS = ("11111111", "1101100110111", "1110010110011", "101110001011101", "1110110011011")
 FILTER_BITS = 24  # the bit table has 2**FILTER_BITS bits (2 MB)
 MIN_WORDS = 13  # an overlap this long counts; shorter benchmark items must match as a whole
+BLOCK_BYTES = 1 << 20  # text bytes whose seeds are held at once
+SENT_HITS = 1000  # hits sent on together, as each carries the words around it
 MIN_PERCENT = 80  # of an overlap's words must agree
 
 
@@ -102,12 +104,12 @@ def candidate_seeds(docs: DataFrame, table: np.ndarray, around: int) -> DataFram
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, limit=BLOCK_BYTES):
             words, offsets = clean_words(batch["text"])
             seeds, places = seed_hashes(words, offsets)
             slot = (seeds & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
             hit = np.flatnonzero((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1)
-            for part in np.array_split(hit, len(hit) // 20_000 + 1):
+            for part in np.array_split(hit, len(hit) // SENT_HITS + 1):
                 at = places[part]
                 row = np.searchsorted(offsets, at, side="right") - 1
                 low, high = np.maximum(at - around, offsets[row]), np.minimum(at + around, offsets[row + 1])

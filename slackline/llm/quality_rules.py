@@ -94,9 +94,13 @@ def ngram_slots(texts: pa.Array, hashes: np.ndarray, offsets: np.ndarray) -> lis
     wide = np.concatenate([data, np.zeros(4, np.uint8)]).astype(np.uint32)
     two = wide[:-1] | (wide[1:] << np.uint32(8))
     four = two[:-2] | (two[2:] << np.uint32(16))
-    for grams, salt in ((two, 0x9E3779B1), (four, 0x85EBCA6B)):
-        slots = (grams[: len(data)] * np.uint32(salt)) >> np.uint32(32 - BITS)
-        found.append((slots.astype(np.int32), edges))
+    for width, grams, salt in ((2, two, 0x9E3779B1), (4, four, 0x85EBCA6B)):
+        # only those that end inside their text
+        counts = np.maximum(np.diff(edges) - width + 1, 0)
+        starts = np.concatenate([[0], np.cumsum(counts)])
+        at = np.repeat(edges[:-1] - starts[:-1], counts) + np.arange(starts[-1])
+        slots = (grams[at] * np.uint32(salt)) >> np.uint32(32 - BITS)
+        found.append((slots.astype(np.int32), starts))
     return found
 
 

@@ -64,29 +64,35 @@ def decode_ranks(control: bytes, data: bytes, counts: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def id_type(tokenizer: str, end_id: int) -> str:
+    """The little-endian type that holds every id: 16 bits, or 32 for a vocabulary beyond them."""
+    return "<u2" if max(load_tokenizer(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian, 32 bits each) of every document, with its end id."""
+    """``doc_id`` and ``ids`` (in the form of ``id_type``) of every document, with its end id."""
+    kind = id_type(tokenizer, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
             found, edges = encode_texts(batch["text"], tokenizer, spaces_matter=True)
-            ids = [np.append(found[a:b], np.uint32(end_id)).astype("<u4").tobytes() for a, b in zip(edges, edges[1:])]
+            ids = [np.append(found[a:b], np.uint32(end_id)).astype(kind).tobytes() for a, b in zip(edges, edges[1:])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
-def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), "<u4") for x in batch["ids"]]
+def _ids(batch: pa.RecordBatch, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in batch["ids"]]
 
 
-def count_ids(rows: DataFrame, size: int) -> DataFrame:
+def count_ids(rows: DataFrame, size: int, kind: str) -> DataFrame:
     """``id`` and its ``count`` over all tokenized documents, for ids below ``size``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in by_bytes(batches, "ids"):
-            total += np.bincount(np.concatenate(_ids(batch)), minlength=size)
+            total += np.bincount(np.concatenate(_ids(batch, kind)), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "count"])
 
@@ -106,7 +112,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     rows = spark.read.parquet(unordered)
     size = max(load_tokenizer(tokenizer).get_vocab_size(), end_id + 1)
     by_count = Window.orderBy(F.desc("count"), "id")  # over the vocabulary, whose size is fixed
-    ranked = count_ids(rows, size).select((F.row_number().over(by_count) - 1).alias("rank"), "id")
+    kind = id_type(tokenizer, end_id)
+    ranked = count_ids(rows, size, kind).select((F.row_number().over(by_count) - 1).alias("rank"), "id")
     ranked.coalesce(1).write.parquet(f"{path}/vocabulary")
     ids = read_vocabulary(spark, path)
     rank_of = np.zeros(int(ids.max(initial=0)) + 1, np.uint32)
@@ -116,7 +123,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in by_bytes(batches, "ids"):
-            own = _ids(batch)
+            own = _ids(batch, kind)
             control, data = zip(*(encode_ranks(shared.value[x]) for x in own))
             counts = np.array([len(x) for x in own])
             columns = [
@@ -131,8 +138,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             before += int(counts.sum())
 
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("shard", F.spark_partition_id())
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"shard int, before long, doc_id array<{kind}>, n_ids array<long>, control binary, data binary"
+    key = rows.schema["doc_id"].dataType.simpleString()
+    schema = f"shard int, before long, doc_id array<{key}>, n_ids array<long>, control binary, data binary"
     ordered.mapInArrow(encode, schema).write.parquet(f"{path}/blocks")
 
 

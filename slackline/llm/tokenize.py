@@ -22,10 +22,8 @@ _ODD_SPACES = r" ([\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\
 
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a vocabulary file; names of its special tokens inside a text are ordinary text."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    """The tokenizer of a vocabulary file, with the library's own settings."""
+    return Tokenizer.from_file(path)
 
 
 #: Marks that never join a letter or digit before them.

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from slackline.llm import (
     decontamination,
@@ -134,6 +135,15 @@ def test_quality_model_and_rules_tell_junk_from_prose(spark):
     assert quality_model.fit_quality_model(docs, labels.limit(0)) is None
 
 
+def test_ngrams_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["", "a", "abc", "abcd é", "x y z", "漢"]
+    slots = lambda own: quality_rules.ngram_slots(pa.array(own), *(lambda w, o: (quality_rules.hash_words(w), o))(*quality_rules.split_words(pa.array(own))))
+    together = slots(texts)
+    for k, text in enumerate(texts):
+        for (s, o), (alone, _) in zip(together, slots([text])):
+            assert s[o[k] : o[k + 1]].tolist() == alone.tolist()
+
+
 def test_rule_counts_match_plain_counts(spark):
     texts = [*ODD_TEXTS, "a b c d\na b c\n\na b c\n x\ty & <z>", "é é é é é"]
     for r in quality_rules.apply_rules(table(spark, texts), None).collect():
@@ -185,7 +195,7 @@ def test_word_level_encoding_equals_whole_texts(vocabulary):
     for name, spaces in (("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)):
         path = os.path.join(vocabulary, name)
         ids, edges = tokenize.encode_texts(pa.array(texts), path, spaces, not spaces)
-        whole = tokenize.load_tokenizer(path).encode_batch(texts, add_special_tokens=False)
+        whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
         assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [e.ids for e in whole]
 
 
@@ -195,7 +205,7 @@ def test_token_files_round_trip(spark, tmp_path, vocabulary):
     token_files.write_token_files(table(spark, texts, [7, 3, 3, None, 1, 9, 8, 0, 2]), str(tmp_path / "ids"), path, end_id=2)
     rows = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == [None, 0, 1, 2, 3, 3, 7, 8, 9]
-    encode = lambda t: [*tokenize.load_tokenizer(path).encode(t or "", add_special_tokens=False).ids, 2]
+    encode = lambda t: [*Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids, 2]
     assert sorted(r.ids for r in rows) == sorted(map(encode, texts))
     ranks = np.array([0, 255, 256, 65_535, 65_536, 1 << 24, 5], np.uint32)
     assert (token_files.decode_ranks(*token_files.encode_ranks(ranks), np.array([7])) == ranks).all()
