@@ -153,7 +153,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, key: str = "item_id", aroun
     found = candidate_seeds(docs, bit_table(seeds), around)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches, "near_words", BLOCK_BYTES):
             keep, starts, places, lengths, equal = [], [], [], [], []
             columns = [batch[c].to_pylist() for c in ("doc_place", "lead", "near_words", "place", "item_words")]
             for k, (doc_place, lead, near, place, item) in enumerate(zip(*columns)):

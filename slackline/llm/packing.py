@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slackline.llm.text import by_bytes, documents, keyed_text
+from slackline.llm.text import BATCH_BYTES, by_bytes, documents, keyed_text
 from slackline.llm.tokenize import encode_texts
 from slackline.session import scratch_path
 
@@ -28,6 +28,7 @@ SEQUENCE = 2048
 END_ID = 0
 GROUP_ROWS = 50_000
 MAX_ROUNDS = 6
+WITH_IDS_BYTES = 1 << 20  # text bytes tokenized at once if the ids are kept as well
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
@@ -38,7 +39,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, with_
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, limit=WITH_IDS_BYTES if with_ids else BATCH_BYTES):
             ids, edges = encode_texts(batch["text"], tokenizer, spaces_matter=False, lower=True)
             row, piece, start, size, check, kept = [], [], [], [], [], []
             for k in range(batch.num_rows):
