@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slackline.llm.text import BATCH_BYTES, by_bytes, documents, keyed_text
-from slackline.llm.tokenize import encode_texts
+from slackline.llm.tokenize import CACHED_PIECES, encode_texts
 from slackline.session import scratch_path
 
 SEQUENCE = 2048
@@ -29,6 +29,7 @@ END_ID = 0
 GROUP_ROWS = 50_000
 MAX_ROUNDS = 6
 WITH_IDS_BYTES = 1 << 20  # text bytes tokenized at once if the ids are kept as well
+WITH_IDS_PIECES = 150_000  # pieces then remembered by a worker, about 30 MB
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
@@ -40,7 +41,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, with_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, limit=WITH_IDS_BYTES if with_ids else BATCH_BYTES):
-            ids, edges = encode_texts(batch["text"], tokenizer, spaces_matter=False, lower=True)
+            remember = WITH_IDS_PIECES if with_ids else CACHED_PIECES
+            ids, edges = encode_texts(batch["text"], tokenizer, spaces_matter=False, lower=True, remember=remember)
             row, piece, start, size, check, kept = [], [], [], [], [], []
             for k in range(batch.num_rows):
                 own = np.append(ids[edges[k] : edges[k + 1]], np.uint32(END_ID)).astype("<u4")

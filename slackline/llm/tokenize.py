@@ -36,7 +36,7 @@ def _remembered(path: str) -> dict[str, bytes]:
     return {}
 
 
-def _encode_pieces(path: str, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _encode_pieces(path: str, pieces: list[str], remember: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all pieces in order and the number of each piece's ids."""
     known = _remembered(path)
     new = [p for p in pieces if p not in known]
@@ -45,21 +45,21 @@ def _encode_pieces(path: str, pieces: list[str]) -> tuple[np.ndarray, np.ndarray
         part = new[at : at + 20_000]
         encoded = load_tokenizer(path).encode_batch_fast(part, add_special_tokens=False)
         fresh.update((p, array("I", e.ids).tobytes()) for p, e in zip(part, encoded))
-    if len(known) + len(fresh) <= CACHED_PIECES:
+    if len(known) + len(fresh) <= remember:
         known.update(fresh)
         fresh = known
     packed = [known[p] if p in known else fresh[p] for p in pieces]
     return np.frombuffer(b"".join(packed), np.uint32), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
 
 
-def _encode_words(path: str, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_words(path: str, words: pa.Array, remember: int) -> tuple[np.ndarray, np.ndarray]:
     """Like ``_encode_pieces``, with the marks at a word's end encoded apart, so that fewer pieces differ."""
     stems = pc.utf8_rtrim(words, TAIL_MARKS)
     splits = pc.match_substring_regex(stems, r"[\p{L}\p{N}]$")
     stems = pc.if_else(splits, stems, words)
     tails = pa.array([w[len(s) :] for w, s in zip(words.to_pylist(), stems.to_pylist())], pa.string())
     both = pa.concat_arrays([stems, tails]).dictionary_encode()
-    ids, sizes = _encode_pieces(path, both.dictionary.to_pylist())
+    ids, sizes = _encode_pieces(path, both.dictionary.to_pylist(), remember)
     codes = both.indices.to_numpy().reshape(2, -1).T.reshape(-1)
     joined, total = _gather(ids, sizes, codes)
     return joined, np.diff(total[::2])
@@ -74,12 +74,15 @@ def _gather(ids: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.n
     return ids[at], total
 
 
-def encode_texts(texts: pa.Array, path: str, spaces_matter: bool, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(
+    texts: pa.Array, path: str, spaces_matter: bool, lower: bool = False, remember: int = CACHED_PIECES
+) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts of a batch in order, and each text's offsets into them.
 
     ``spaces_matter`` tells whether the tokenizer encodes a word together with
     the space before it (byte-level vocabularies) or drops white space;
-    ``lower`` that it puts letters in lower case anyway.
+    ``lower`` that it puts letters in lower case anyway.  ``remember`` bounds the
+    pieces whose ids the worker keeps for later batches.
     """
     if spaces_matter:
         odd = pc.match_substring_regex(texts, _ODD_SPACES).to_numpy(zero_copy_only=False)
@@ -97,7 +100,7 @@ def encode_texts(texts: pa.Array, path: str, spaces_matter: bool, lower: bool =
         offsets -= offsets[0]
         words = lists.flatten()
     coded = words.dictionary_encode()
-    ids, sizes = _encode_words(path, coded.dictionary)
+    ids, sizes = _encode_words(path, coded.dictionary, remember)
     found, total = _gather(ids, sizes, coded.indices.to_numpy())
     edges = total[offsets]
     if odd.any():
