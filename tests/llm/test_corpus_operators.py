@@ -245,6 +245,34 @@ def test_copies_of_one_page_do_not_hide_the_template(spark):
     assert {r.text for r in page_text.extract_pages(rows).collect()} == {"Copy", *(f"Text {k}" for k in range(10))}
 
 
+def test_only_texts_at_a_template_place_are_left_out(spark):
+    def page(k):
+        return (
+            f"<div class='x{k}'><p>Read our magazine</p></div><div class=post><h1>Text {k}</h1><h2>Introduction</h2><p>Why {k}</p>"
+            f"<p>Read our magazine</p><h2>Results</h2><p>What {k}</p></div><div class=z><h2>Contact</h2><p>By post</p></div>"
+        )
+
+    pages = [page(k).replace("<p>Read our magazine</p><h2>R", "<h2>R" if k % 2 else "<ul><li>Read our magazine</ul><h2>R") for k in range(12)]
+    rows = spark.createDataFrame([(k, "http://a.example.com/x", p) for k, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_pages(rows).collect()}
+    assert got[3] == "Text 3 Introduction Why 3 Results What 3"
+    assert page_text.main_text(pages[3]) == "Read our magazine Text 3 Introduction Why 3 Results What 3 Contact By post"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='layout sidebar-right'><article><p>One</p><p>two</p></article><aside>Other things of all kinds</aside></div>",
+        "<nav>Many other pages to read</nav><div class='post no-comments'><p>One</p><p>two</p></div>",
+        "<form id=login><h1>One</h1><p>two</p><div class=comments><article>Nice</article></div></form>",
+        "<article><h1>One</h1><p class=ad>Buy<p>two</p><div class=comments><article>Nice</article><article>Bad</article></div></article>",
+        "<main><h1>One</h1><p>two</p><article class=comment><p>Nice</p></article></main><div class=related><article>Else</article></div>",
+    ],
+)
+def test_a_region_that_holds_the_article_stays(page):
+    assert page_text.main_text(page) == "One two"
+
+
 @pytest.mark.parametrize(
     "page",
     [
