@@ -346,6 +346,46 @@ c AS (SELECT project_id, task_id, min(crew) AS crew FROM k GROUP BY project_id,
 SELECT crew, day, count(*) AS received, count(*) FILTER (WHERE made < day) AS made_earlier
 FROM r LEFT JOIN c USING (project_id, task_id) GROUP BY crew, day"""
 
+def _due_edges(side: str, edges: str, tasks: str) -> str:
+    return f"""
+SELECT '{side}' AS side, e.*, s.due_date, p.planned
+FROM (SELECT DISTINCT project_id, pred_task_id, succ_task_id FROM {edges}) e
+JOIN (SELECT project_id, task_id, min(planned_start_date) AS due_date FROM {tasks} GROUP BY ALL) s
+  ON s.project_id = e.project_id AND s.task_id = e.succ_task_id
+JOIN (SELECT project_id, task_id, max({_nn('planned_duration_days')}) AS planned FROM {tasks} GROUP BY ALL) p
+  ON p.project_id = e.project_id AND p.task_id = e.pred_task_id"""
+
+
+PREDECESSOR_STATE_AT_START = (
+    _INGESTED
+    + ", due AS ("
+    + _due_edges("history", "dependencies", "tasks")
+    + "\nUNION ALL"
+    + _due_edges("scoring", "dependency_inputs", "task_inputs")
+    + """)
+SELECT side, d.project_id, pred_task_id, succ_task_id, due_date,
+       arg_max_null(status, (reported_at, report_id)) AS status,
+       arg_max_null(percent_complete, (reported_at, report_id)) AS percent_complete,
+       arg_max_null(actual_duration_days, (reported_at, report_id)) FILTER (WHERE status = 'finished') - any_value(planned) AS known_delay_days,
+       CAST(count(report_id) AS BIGINT) AS reports
+FROM due d LEFT JOIN (SELECT * FROM ingested WHERE is_valid) r
+  ON r.project_id = d.project_id AND r.task_id = d.pred_task_id AND r.received_at < d.due_date
+GROUP BY ALL"""
+)
+
+# Counts every crew's tasks on every single day, then joins neighbouring days with equal counts.
+CREW_OVERBOOKING = _INGESTED + ", " + _LATEST + f""",
+t AS (SELECT project_id, task_id, min(nullif(lower(trim(crew_name)), '')) AS crew, min(planned_start_date) AS start,
+             CAST(greatest(1, ceil(coalesce(max({_nn('planned_duration_days')}), 1))) AS INTEGER) AS days
+      FROM task_inputs GROUP BY ALL HAVING max({_nn('actual_duration_days')}) IS NULL),
+d AS (SELECT crew, start + CAST(unnest(range(days)) AS INTEGER) AS day
+      FROM t ANTI JOIN (SELECT * FROM latest WHERE actual_duration_days IS NOT NULL) l
+        ON l.project_id = t.project_id AND l.task_id = t.task_id
+      WHERE crew IS NOT NULL),
+n AS (SELECT crew, day, count(*) AS tasks FROM d GROUP BY ALL HAVING count(*) > 1),
+r AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY crew, tasks ORDER BY day) AS INTEGER) AS run FROM n)
+SELECT crew, min(day) AS first_day, max(day) AS last_day, tasks FROM r GROUP BY crew, tasks, run"""
+
 DELAY_ORIGINS = """
 WITH RECURSIVE n AS (SELECT DISTINCT project_id, task_id FROM tasks WHERE task_id IS NOT NULL),
 e AS (SELECT DISTINCT d.project_id AS p, pred_task_id AS a, succ_task_id AS b FROM dependencies d
@@ -394,4 +434,6 @@ REFERENCE_SQL: dict[str, str] = {
     "report_latency_profile": REPORT_LATENCY_PROFILE,
     "crew_report_backlog": CREW_REPORT_BACKLOG,
     "delay_origins": DELAY_ORIGINS,
+    "predecessor_state_at_start": PREDECESSOR_STATE_AT_START,
+    "crew_overbooking": CREW_OVERBOOKING,
 }

@@ -38,6 +38,8 @@ QUERIES = {
     "report_latency_profile": quality.report_latency_profile,
     "crew_report_backlog": quality.crew_report_backlog,
     "delay_origins": schedule.delay_origins,
+    "predecessor_state_at_start": quality.predecessor_state_at_start,
+    "crew_overbooking": quality.crew_overbooking,
 }
 
 
