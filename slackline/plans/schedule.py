@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slackline.functions.columns import floor_one
-from slackline.operators import graph, origins, schedule
+from slackline.operators import crew_cost, graph, origins, schedule
 from slackline.plans import inputs
 from slackline.session import checkpoint_root, cut_lineage
 from slackline.sources.tables import write_table
@@ -167,6 +167,12 @@ def delay_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return origins.delay_origins(delays.join(g.levels, ["project_id", "task_id"], "left_semi"), g.kept_edges)
 
 
+def crew_overrun_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much sooner each finished project would have ended had one crew kept to its planned durations."""
+    g = history_graph(spark, data_dir)
+    return crew_cost.crew_overrun_cost(crew_cost.task_days(inputs.history_tasks(spark, data_dir)), g.levels, g.kept_edges)
+
+
 # ------------------------------------------------------------ finish times
 def duration_estimates_frame(task_inputs: DataFrame, spread: float | None = None) -> DataFrame:
     """Duration max(1, planned + delay) and spread max(1, 0.2|delay| + 0.1 planned).

@@ -102,3 +102,52 @@ def test_backtest_reports_both_splits(spark, tmp_path, monkeypatch):
     late = [abs(v - mean) for (p, t), v in known.items() if p >= 12 and t]
     assert got["validation"].baseline_mae == pytest.approx(sum(late) / len(late))
     assert got["train"].mae is not None
+
+
+def write_tables(spark, folder, edges, tasks, reports):
+    """A data folder with a history, no projects in flight and the given reports."""
+    edges.write.parquet(f"{folder}/dependencies.parquet")
+    tasks.withColumn("crew_name", F.lit("a")).write.parquet(f"{folder}/tasks.parquet")
+    inputs = tasks.withColumns({"crew_name": F.lit("a"), "actual_duration_days": F.lit(None).cast("double")}).drop("task_delay_days")
+    inputs.limit(0).write.parquet(f"{folder}/task_inputs.parquet")
+    reports.write.parquet(f"{folder}/task_reports.parquet")
+    return str(folder)
+
+
+def finish_reports(tasks, received):
+    columns = {
+        "report_id": F.col("project_id") * 100 + F.col("task_id"),
+        "reported_at": F.lit(received).cast("timestamp"),
+        "received_at": F.lit(received).cast("timestamp"),
+        "status": F.lit("finished"),
+        "percent_complete": F.lit(100.0),
+        "actual_duration_days": F.col("planned_duration_days") + F.col("task_delay_days"),
+        "remarks": F.lit(None).cast("string"),
+    }
+    return tasks.select("project_id", "task_id", *[c.alias(n) for n, c in columns.items()])
+
+
+@pytest.mark.parametrize("received", ["2019-05-01", "2021-05-01"])
+def test_early_model_learns_only_from_reports_that_were_in(spark, tmp_path, monkeypatch, received):
+    monkeypatch.setitem(dm.MODEL_TYPES, "gbt", FEW)
+    edges, tasks = history(spark)
+    folder = write_tables(spark, tmp_path, edges, tasks, finish_reports(tasks, received))
+    got = {r.trained_on: tuple(r)[1:] for r in backtest.early_delay_model(spark, folder).collect()}
+    assert got["known"][0] == got["hindsight"][0] == 36
+    assert (got["known"] == pytest.approx(got["hindsight"])) == (received < "2020")
+
+
+def test_makespan_forecasts_know_only_the_plan(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(dm.MODEL_TYPES, "gbt", FEW)
+    edges, tasks = history(spark)
+    other = tasks.withColumn("task_delay_days", F.when(F.col("project_id") < 12, F.col("task_delay_days")).otherwise(50.0))
+    first, second = (
+        {r.project_id: r for r in backtest.makespan_forecast_backtest(spark, write_tables(spark, tmp_path / name, edges, t, finish_reports(t, "2021-01-01"))).collect()}
+        for name, t in (("a", tasks), ("b", other))
+    )
+    assert set(first) == {12, 13, 14}
+    for p, row in first.items():
+        delays = [r.task_delay_days for r in tasks.where(F.col("project_id") == p).collect()]
+        assert (row.planned_makespan, row.actual_makespan) == (39.0, sum(max(1.0, 3.0 + d) for d in delays))
+        assert row.forecast_makespan == pytest.approx(second[p].forecast_makespan) and row.forecast_makespan > 39.0
+        assert second[p].actual_makespan == 13 * 53.0
