@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slackline.operators import delay_model as dm
 from slackline.operators import wide
 from slackline.operators.ranking import exact_quantiles, ranked
-from slackline.plans import backtest
+from slackline.plans import backtest, forecast
 
 FEW = dm.BoostSettings(max_rounds=8, patience=2, max_depth=3, min_rows_per_leaf=1)
 
@@ -151,3 +151,20 @@ def test_makespan_forecasts_know_only_the_plan(spark, tmp_path, monkeypatch):
         assert (row.planned_makespan, row.actual_makespan) == (39.0, sum(max(1.0, 3.0 + d) for d in delays))
         assert row.forecast_makespan == pytest.approx(second[p].forecast_makespan) and row.forecast_makespan > 39.0
         assert second[p].actual_makespan == 13 * 53.0
+
+
+def test_cross_validation_measures_each_setting_on_whole_projects(spark, tmp_path):
+    edges, tasks = history(spark)
+    edges.write.parquet(str(tmp_path / "dependencies.parquet"))
+    tasks.write.parquet(str(tmp_path / "tasks.parquet"))
+    got = forecast.delay_model_cross_validation(spark, str(tmp_path), folds=2, depths=(1, 2), rates=(0.1,), rounds=1).collect()
+    assert [(r.setting, r.max_depth, r.learning_rate, r.rounds, r.folds) for r in got] == [(1, 1, 0.1, 1, 2), (2, 2, 0.1, 1, 2)]
+    rows = wide.training_rows(edges, tasks).withColumn("fold", F.expr("pmod(xxhash64(project_id), 2)"))
+    few = dm.BoostSettings(max_rounds=1, patience=1, max_depth=1, max_bins=32)
+    errors = []
+    for fold in range(2):
+        fit = dm.train_delay_model(rows.where(f"fold != {fold}").drop("fold"), settings=few, validation=rows.where(f"fold = {fold}").drop("fold"))
+        errors.append(fit.curve[0])
+    assert got[0].mean_mae == pytest.approx(sum(errors) / 2)
+    assert got[0].stddev_mae == pytest.approx(abs(errors[0] - errors[1]) / 2)
+    assert [r.is_best for r in got].index(True) == min(range(2), key=lambda i: got[i].mean_mae)
