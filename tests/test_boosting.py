@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +51,10 @@ def test_long_fits_keep_their_predictions_over_checkpoints_and_blocks(spark, mon
 def test_features_that_no_row_has_add_no_ranges(spark):
     bins = boosting.value_ranges(sparse_rows(spark), 500, 255)
     assert len(bins.feature) == 3 * 5 + 497
+
+
+def test_a_split_reads_only_the_rows_that_know_its_feature():
+    beyond = 10**6  # made up: reading this row of the other feature would fail
+    block = boosting.Block(0, np.zeros(3), np.ones(3, bool), np.array([1, beyond]), np.array([0, 1, 0, 1]), np.zeros(3))
+    split = [[1, -1, -1], [0, -1, -1], [0, -1, -1], [True, False, False], [0.0, 1.0, 2.0], [1.0, 0.0, 0.0]]
+    assert boosting._leaves(block, boosting.Tree(*map(np.array, split)), np.array([0, 2])).tolist() == [1, 2, 1]
