@@ -29,7 +29,7 @@ END_ID = 0
 GROUP_ROWS = 50_000
 MAX_ROUNDS = 6
 WITH_IDS_BYTES = 1 << 20  # text bytes tokenized at once if the ids are kept as well
-WITH_IDS_PIECES = 150_000  # pieces then remembered by a worker, about 30 MB
+WITH_IDS_PIECES = 150_000  # pieces then remembered by a worker, about 6 MB
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, with_ids: bool = False) -> DataFrame:

@@ -199,6 +199,17 @@ def test_word_level_encoding_equals_whole_texts(vocabulary):
         assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [e.ids for e in whole]
 
 
+def test_words_that_meet_at_line_ends_are_encoded_once(tmp_path, vocabulary):
+    path = str(tmp_path / "vocabulary.json")  # a file of its own, so that nothing is remembered yet
+    tokenizer = Tokenizer.from_file(os.path.join(vocabulary, "byte_bpe_50k.json"))
+    tokenizer.save(path)
+    words = prose(31, 12).split()
+    texts = [f"{a}.\n{b}" for a in words for b in words] + ["\nab", "a\n", "", "\nb\nc.\nÉd", "x\n\ny", "a\n\u00a0b", "q\n b\n", "it\n's"]
+    ids, edges = tokenize.encode_texts(pa.array(texts), path, True)
+    assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(tokenize._remembered(path).pieces) < 50
+
+
 def test_token_files_round_trip(spark, tmp_path, vocabulary):
     texts = [*ODD_TEXTS, prose(5, 300)]
     path = os.path.join(vocabulary, "byte_bpe_50k.json")
