@@ -38,6 +38,8 @@ GRAM = 32
 TABLE_BITS = 27  # 16 MB
 BLOCK_BYTES = 1 << 18  # text bytes read at once, few enough for a processor's cache
 PART_BYTES = 4 << 20  # text bytes whose prefixes are sorted together
+COMMON = 1000  # a gram with more different windows has its strings sorted in ``SHARES`` places
+SHARES = 64
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -72,8 +74,8 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def in_table(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """Whether the bit of each name is set in a table of ``TABLE_BITS``."""
-    slot = (names & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
+    """Whether the bit of each name is set in a table (see ``bit_table``)."""
+    slot = (names & np.uint64(8 * len(bits) - 1)).astype(np.int64)
     return ((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
 
 
@@ -165,8 +167,13 @@ def candidate_windows(texts: DataFrame, chosen: Broadcast, grams: Broadcast) ->
     return texts.mapInArrow(scan, "gram long, name long, spot long, text_key long, within boolean, place int, size int")
 
 
-def equal_strings(texts: DataFrame, chosen: Broadcast, grams: Broadcast, spots: Broadcast) -> DataFrame:
-    """``text_key`` and ``places`` (32-bit numbers) of equal strings in windows that both tables hold."""
+def equal_strings(texts: DataFrame, chosen: Broadcast, grams: Broadcast, spots: Broadcast, common: Broadcast) -> DataFrame:
+    """``text_key`` and ``runs`` (starts and sizes, 32-bit numbers) of equal strings in windows that ``grams`` and ``spots`` hold.
+
+    Equal strings have the same smallest gram, so a window's strings are sorted
+    together with those of all windows of its gram and travel as one run.  Only
+    windows of a gram in ``common`` are taken apart, and dealt by their strings.
+    """
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
 
@@ -175,8 +182,14 @@ def equal_strings(texts: DataFrame, chosen: Broadcast, grams: Broadcast, spots:
         for block in _blocks(batches, chosen.value):
             named = np.flatnonzero(in_table(grams.value, block.gram) & in_table(spots.value, block.spots))
             names, place, _ = block.strings(named)
-            sizes = block.sizes[named]
-            held.append((names, np.repeat(block.keys[named], sizes), (np.repeat(block.places[named], sizes) + place).astype(np.uint32)))
+            apart = in_table(common.value, block.gram[named])
+            starts = np.flatnonzero((place == 0) | np.repeat(apart, block.sizes[named]))
+            window = np.repeat(np.arange(len(named)), block.sizes[named])[starts]
+            share = np.where(apart[window], names[starts] % np.uint64(SHARES), np.uint64(0))
+            part = mix(block.gram[named][window] + share) % np.uint64(parts)
+            places = (block.places[named][window] + place[starts]).astype(np.uint32)
+            sizes = np.diff(starts, append=len(names)).astype(np.uint32)
+            held.append((names, part.astype(np.int64), block.keys[named][window], places, sizes))
             total += len(names)
             if total > 1 << 20:
                 yield deal(held)
@@ -185,36 +198,44 @@ def equal_strings(texts: DataFrame, chosen: Broadcast, grams: Broadcast, spots:
             yield deal(held)
 
     def deal(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        columns = [np.concatenate(x) for x in zip(*held)]
-        part = (columns[0] % np.uint64(parts)).astype(np.int64)
+        names, part, *runs = [np.concatenate(x) for x in zip(*held)]
+        names = names[np.argsort(np.repeat(part, runs[-1]), kind="stable")]
         order = np.argsort(part, kind="stable")
-        cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
-        rows = [order[a:b] for a, b in zip(cuts, [*cuts[1:], len(order)])]
-        packed = [pa.array([x[r].tobytes() for r in rows], pa.binary()) for x in columns]
-        return pa.RecordBatch.from_arrays([pa.array(part[order][cuts]), *packed], ["part", "names", "keys", "places"])
+        part, runs = part[order], [x[order] for x in runs]
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        ends = np.concatenate([[0], np.cumsum(runs[-1], dtype=np.int64)])
+        pack = lambda x, at: pa.array([x[a:b].tobytes() for a, b in zip(at, [*at[1:], len(x)])], pa.binary())
+        columns = [pa.array(part[cuts]), pack(names, ends[cuts]), *(pack(x, cuts) for x in runs)]
+        return pa.RecordBatch.from_arrays(columns, ["part", "names", "keys", "places", "sizes"])
 
     def compare(group: pa.Table) -> pa.Table:
         read = lambda c, kind: np.frombuffer(b"".join(group[c].to_pylist()), kind)
-        names, keys, places = read("names", np.uint64), read("keys", np.int64), read("places", np.uint32)
+        names, keys, places, sizes = read("names", np.uint64), read("keys", np.int64), read("places", np.uint32), read("sizes", np.uint32)
         order = np.argsort(names)
         same = names[order][1:] == names[order][:-1]
-        again = np.zeros(len(names), bool)
+        again = np.zeros(len(names) + 1, bool)
         again[order[1:][same]] = again[order[:-1][same]] = True
-        keys, places = keys[again], places[again]
-        order = np.argsort(keys, kind="stable")
-        keys, places = keys[order], places[order]
+        begin = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        edge = np.zeros(len(names) + 1, bool)
+        edge[begin] = True
+        starts = np.flatnonzero(again[:-1] & (edge[:-1] | ~np.concatenate([[False], again[:-2]])))
+        stops = np.flatnonzero(again[:-1] & (edge[1:] | ~again[1:])) + 1
+        run = np.searchsorted(begin, starts, side="right") - 1
+        found = np.stack([places[run] + starts - begin[run], stops - starts], 1).astype(np.uint32)
+        order = np.argsort(keys[run], kind="stable")
+        keys, found = keys[run][order], found[order]
         cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        lists = [places[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(keys)])]
-        return pa.table({"text_key": pa.array(keys[cuts], pa.int64()), "places": pa.array(lists, pa.binary())})
+        lists = [found[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(keys)])]
+        return pa.table({"text_key": pa.array(keys[cuts], pa.int64()), "strings": pa.array(lists, pa.binary())})
 
-    named = texts.mapInArrow(name, "part long, names binary, keys binary, places binary")
-    return named.groupBy("part").applyInArrow(compare, "text_key long, places binary")
+    named = texts.mapInArrow(name, "part long, names binary, keys binary, places binary, sizes binary")
+    return named.groupBy("part").applyInArrow(compare, "text_key long, strings binary")
 
 
 def repeated_places(texts: DataFrame) -> DataFrame:
-    """Where repeated strings start in each text: ``runs`` of starts, and ``places`` as lists of 32-bit numbers."""
+    """Where repeated strings start in each text: ``runs`` of starts, and more of them as ``strings`` (see ``equal_strings``)."""
     spark = texts.sparkSession
-    share = lambda seeds: spark.sparkContext.broadcast(bit_table(seeds, TABLE_BITS))
+    share = lambda seeds, width=TABLE_BITS: spark.sparkContext.broadcast(bit_table(seeds, width))
     texts = texts.where(F.octet_length("text") >= LENGTH)
     copies = texts.groupBy("text_key").agg(
         F.count("*").alias("times"), F.min("row_key").alias("seed"), F.max(F.octet_length("text")).alias("n_bytes")
@@ -226,13 +247,17 @@ def repeated_places(texts: DataFrame) -> DataFrame:
     different = windows.groupBy("gram", "name").agg(
         F.count("*").alias("times"), F.min("spot").alias("seed"), F.max("within").alias("within")
     )
+    path = scratch_path(spark, "different-windows")
+    different.write.parquet(path)
+    different = spark.read.parquet(path)
     mixed = different.groupBy(F.col("gram").alias("seed")).agg(F.count("*").alias("n"), F.max("within").alias("within"))
-    strings = equal_strings(texts, chosen, share(mixed.where("n > 1 or within").select("seed")), share(different.select("seed")))
+    grams, common = share(mixed.where("n > 1 or within").select("seed")), share(mixed.where(f"n > {COMMON}").select("seed"), 20)
+    strings = equal_strings(texts, chosen, grams, share(different.select("seed")), common)
     whole = copies.where("times > 1").select("text_key", F.lit(0).alias("place"), F.expr(f"n_bytes - {LENGTH - 1}").alias("size"))
     again = windows.join(different.where("times > 1").select("gram", "name"), ["gram", "name"], "left_semi")
     runs = whole.unionByName(again.select("text_key", "place", "size")).select("text_key", F.struct("place", "size").alias("run"))
     found = runs.unionByName(strings, allowMissingColumns=True).groupBy("text_key")
-    return found.agg(F.collect_list("run").alias("runs"), F.collect_list("places").alias("places"))
+    return found.agg(F.collect_list("run").alias("runs"), F.collect_list("strings").alias("strings"))
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
@@ -247,13 +272,13 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
             kept, counts = [], []
-            for text, runs, lists in zip(batch["text"], batch["runs"], batch["places"].to_pylist()):
+            for text, runs, lists in zip(batch["text"], batch["runs"], batch["strings"].to_pylist()):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
                 if runs.is_valid:
-                    alone = np.frombuffer(b"".join(lists), np.uint32).astype(np.int64)
-                    starts = np.concatenate([runs.values.field("place").to_numpy(), alone])
-                    sizes = np.concatenate([runs.values.field("size").to_numpy(), np.ones(len(alone), np.int64)])
+                    more = np.frombuffer(b"".join(lists), np.uint32).astype(np.int64)
+                    starts = np.concatenate([runs.values.field("place").to_numpy(), more[::2]])
+                    sizes = np.concatenate([runs.values.field("size").to_numpy(), more[1::2]])
                     np.add.at(change, starts, 1)
                     np.add.at(change, starts + sizes + LENGTH - 1, -1)
                 gone = np.cumsum(change)[:-1] > 0
@@ -267,7 +292,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     joined = rows.withColumn("text", F.encode("text", "utf-8")).join(repeated_places(texts), "text_key", "left")
     schema = f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long"
-    return joined.select("doc_id", "text", "runs", "places").mapInArrow(cut, schema)
+    return joined.select("doc_id", "text", "runs", "strings").mapInArrow(cut, schema)
 
 
 def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:

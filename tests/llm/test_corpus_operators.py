@@ -299,7 +299,9 @@ def test_elements_without_an_end_tag_hide_no_text(page):
     assert page_text.main_text(page) == "One two"
 
 
-def test_repeated_strings_are_removed_as_brute_force_does(spark):
+@pytest.mark.parametrize("common", [repeated_text.COMMON, 1])
+def test_repeated_strings_are_removed_as_brute_force_does(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_text, "COMMON", common)
     shared = prose(50, 70)
     texts = [*ODD_TEXTS, f"{prose(51, 40)} {shared} end", f"start {shared}", shared[:199], prose(52, 60), prose(53, 50), prose(53, 50), None]
     edited = prose(54, 200).split(" ")
@@ -318,3 +320,18 @@ def test_repeated_strings_are_removed_as_brute_force_does(spark):
             gone[k : k + 200] |= seen[d[k : k + 200]] > 1
         kept = bytes(np.frombuffer(d, np.uint8)[~gone])
         assert hashlib.sha256(bytes(r.kept)).digest() == hashlib.sha256(kept).digest() and r.n_removed == gone.sum()
+
+
+def test_runs_of_equal_strings_stay_whole_however_many_parts_are_sorted(spark, monkeypatch):
+    edited = prose(54, 200).split(" ")
+    texts = [" ".join([*edited[:k], f"edit{k}", *edited[k + 1 :]]) for k in range(20, 180, 8)]
+    given, counts = repeated_text.equal_strings, {}
+    for size in (repeated_text.PART_BYTES, 300):
+        monkeypatch.setattr(repeated_text, "PART_BYTES", size)
+        found = []
+        monkeypatch.setattr(repeated_text, "equal_strings", lambda *args: found.append(given(*args)) or found[0])
+        repeated_text.remove_repeated_text(table(spark, texts)).collect()
+        windows = F.sum(F.octet_length("strings") / 8)
+        counts[size] = found[0].agg(F.count("*"), windows).first()
+    (_, whole), (rows, runs) = counts.values()
+    assert rows <= runs == whole < 20 * len(texts)
