@@ -58,3 +58,30 @@ def test_a_split_reads_only_the_rows_that_know_its_feature():
     block = boosting.Block(0, np.zeros(3), np.ones(3, bool), np.array([1, beyond]), np.array([0, 1, 0, 1]), np.zeros(3))
     split = [[1, -1, -1], [0, -1, -1], [0, -1, -1], [True, False, False], [0.0, 1.0, 2.0], [1.0, 0.0, 0.0]]
     assert boosting._leaves(block, boosting.Tree(*map(np.array, split)), np.array([0, 2])).tolist() == [1, 2, 1]
+
+
+def test_a_round_takes_one_job(spark):
+    rows = boosting.dealt(sparse_rows(spark), ["k"]).cache()
+    rows.count()
+
+    def jobs(rounds):
+        spark.sparkContext.setJobGroup(f"{rounds} rounds", "fit")
+        settings = dm.BoostSettings(max_rounds=rounds, max_depth=4, min_rows_per_leaf=5)
+        assert boosting.fit_boosted_trees(rows, 3, settings, 42, len)[0].getNumTrees == rounds
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{rounds} rounds"))
+
+    try:
+        assert jobs(14) - jobs(4) == 10
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_leaves_hold_what_all_earlier_trees_have_left(spark):
+    rows = sparse_rows(spark).withColumn("features", dm.array_to_vector("every")).cache()
+    settings = dm.BoostSettings(max_rounds=6, max_depth=3, min_rows_per_leaf=5, learning_rate=0.5)
+    model, _ = boosting.fit_boosted_trees(boosting.dealt(rows, ["k"]), 3, settings, 42, len)
+    # a rate of a half cancels the factor 2: after its own round, each leaf of the last tree is right on average
+    leaf = model.trees[-1].setFeaturesCol("features").setPredictionCol("leaf")
+    scored = leaf.transform(model.setFeaturesCol("features").transform(rows.where("trains")))
+    left = scored.groupBy("leaf").agg(F.avg(F.col("label") - F.col("prediction")).alias("left")).collect()
+    assert len(left) > 1 and [r.left for r in left] == pytest.approx([0.0] * len(left), abs=1e-9)
